@@ -7,6 +7,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Whitespace as Python's str.split() sees it: Java's Unicode \s plus the four
 # information separators U+001C..U+001F.
@@ -39,7 +40,7 @@ def strip_tags_lazy(col: Column) -> Column:
     return F.regexp_replace(col, r"<[^<]+?>", " ")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def html_unescape(s: pd.Series) -> pd.Series:
     """Named and numeric HTML entities to characters (Python's html.unescape)."""
     return s.map(lambda v: None if v is None else html.unescape(v), na_action="ignore")

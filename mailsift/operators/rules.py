@@ -26,17 +26,17 @@ def collect_rules(rules: DataFrame, columns: list[str], order: list[str]) -> lis
     return rows
 
 
-def _first_match(rules: list, test) -> Column:
-    """Index (from 0) of the first rule for which ``test(rule)`` holds, else NULL.
+def _first_match(rules: list, test, value) -> Column:
+    """``value(rule)`` of the first rule for which ``test(rule)`` holds, else NULL.
 
     A ``CASE WHEN`` chain evaluates conditions in order and stops at the
     first true one.
     """
     expr = None
-    for i, rule in enumerate(rules):
-        cond = test(rule)
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return F.lit(None).cast("int") if expr is None else expr
+    for rule in rules:
+        cond, val = test(rule), value(rule)
+        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
+    return expr
 
 
 def top_score(scores: Column) -> Column:
@@ -49,10 +49,12 @@ def top_score(scores: Column) -> Column:
 
 def sender_override(low: Column, hard_rules: list) -> tuple[Column, Column]:
     """(category, fired) of the first hard rule whose pattern occurs in ``low``, the lower-cased sender."""
-    idx = _first_match(hard_rules, lambda r: F.coalesce(low.contains(F.lit(r["pattern"])), F.lit(False)))
-    cats = F.array(*[F.lit(r["category"]) for r in hard_rules]) if hard_rules else None
-    category = F.lit(None).cast("string") if cats is None else F.element_at(cats, idx + 1)
-    return category, idx.isNotNull()
+    hit = _first_match(hard_rules,
+                       lambda r: F.coalesce(low.contains(F.lit(r["pattern"])), F.lit(False)),
+                       lambda r: F.lit(r["category"]))
+    if hit is None:
+        return F.lit(None).cast("string"), F.lit(False)
+    return hit, hit.isNotNull()
 
 
 def apply_hard_rules(scored: DataFrame, hard_rules: DataFrame) -> DataFrame:
@@ -110,11 +112,10 @@ def classify_by_rules(emails: DataFrame, rules: DataFrame, text_col: str = "full
             return F.lit(False)
         return F.coalesce(target.contains(F.lit(r["pattern"])), F.lit(False))
 
-    idx = _first_match(rows, test)
-    if rows:
-        cats = F.array(*[F.lit(r["category"]) for r in rows])
-        prios = F.array(*[F.lit(r["priority"]).cast("int") for r in rows])
-        category, priority = F.element_at(cats, idx + 1), F.element_at(prios, idx + 1)
-    else:
+    hit = _first_match(rows, test, lambda r: F.struct(F.lit(r["category"]).alias("category"),
+                                                       F.lit(r["priority"]).cast("int").alias("priority")))
+    if hit is None:
         category, priority = F.lit(None).cast("string"), F.lit(None).cast("int")
+    else:
+        category, priority = hit["category"], hit["priority"]
     return lowered.select("thread_id", category.alias("category"), priority.alias("priority"))
