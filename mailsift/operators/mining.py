@@ -65,9 +65,10 @@ def term_hits(labeled: DataFrame, terms: list[str], text_col: str = "full_text")
         return labeled.select("thread_id", "category", F.lit(None).cast("string").alias("term")).limit(0)
     arr = F.array(*[F.lit(t) for t in terms])
     low = labeled.select("thread_id", "category", F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("__t"))
-    return low.select(
+    hits = low.select(
         "thread_id", "category",
-        F.explode(F.filter(arr, lambda t: F.col("__t").contains(t))).alias("term"))
+        F.explode_outer(F.filter(arr, lambda t: F.col("__t").contains(t))).alias("term"))
+    return hits.where(F.col("term").isNotNull())
 
 
 def keyword_dominance(hits: DataFrame, min_docs: int = 6, ratio: float = 3) -> DataFrame:

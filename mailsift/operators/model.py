@@ -112,7 +112,7 @@ def train_classifier(labeled: DataFrame, vocabulary_size: int = VOCABULARY_SIZE,
                  .persist())
         forest = RandomForestClassifier(
             featuresCol="features", labelCol="label", weightCol="weight", numTrees=num_trees,
-            maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed,
+            maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed, cacheNodeIds=True,
             probabilityCol="probability", rawPredictionCol="raw", predictionCol="prediction")
         fitted = forest.fit(train)
         train.unpersist()
