@@ -212,3 +212,37 @@ def accepted_predictions(replies: DataFrame) -> DataFrame:
     return preds.groupBy("thread_id").agg(
         F.max_by(F.struct("category", "confidence"), "batch_id").alias("__p")
     ).select("thread_id", "__p.category", "__p.confidence")
+
+
+class RuleLabeler:
+    """An offline labeller that answers requests with an ordered rule list.
+
+    It stands in for a remote labelling model when none is reachable: each
+    requested email gets the category of the first rule whose pattern occurs
+    in its lower-cased sender or text, if that category is offered.  The
+    rule list is small and travels with the callable to the tasks.
+    """
+
+    def __init__(self, rules: list[tuple[str, str, str]], confidence: float = 0.6):
+        self.rules = rules
+        self.confidence = confidence
+
+    @classmethod
+    def from_table(cls, rules_df: DataFrame) -> "RuleLabeler":
+        rows = rules_df.orderBy("priority").select("field", "pattern", "category").limit(100_000).collect()
+        return cls([(r["field"], r["pattern"], r["category"]) for r in rows])
+
+    def __call__(self, request: str) -> tuple[int, str]:
+        doc = json.loads(request)
+        offered = set(doc.get("categories") or [])
+        results = []
+        for item in doc.get("emails") or []:
+            sender = (item.get("from") or "").lower()
+            text = (item.get("full_text") or "").lower()
+            for field, pattern, category in self.rules:
+                target = sender if field == "sender" else text if field == "body" else None
+                if target is not None and pattern in target and category in offered:
+                    results.append({"threadId": item.get("threadId"), "category": category,
+                                    "confidence": self.confidence, "reason": f"rule {pattern!r}"})
+                    break
+        return 200, json.dumps({"results": results})

@@ -37,3 +37,23 @@ def merge_label_predictions(spark: SparkSession, tables_dir: str,
     preds = labeling.accepted_predictions(read_table(spark, tables_dir, "label_replies"))
     merged = merge.merge_predictions(emails_table(spark, tables_dir), preds, ts_literal(now))
     return Workspace(spark, "merge_label_predictions").publish("emails", merged)
+
+
+def teach(spark: SparkSession, tables_dir: str, labeler=None, target: int = 2000,
+          batch_size: int = 10, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Label unlabelled mail up to ``target`` with an external labeller and store the results.
+
+    Requests are stored first, every call attempt is logged, and only
+    accepted judgements reach the email table.  Without a labeller the
+    offline rule labeller answers, built from the hand-kept rule list.
+    """
+    ws = Workspace(spark, "teach")
+    emails = emails_table(spark, tables_dir)
+    if labeler is None:
+        labeler = labeling.RuleLabeler.from_table(read_table(spark, tables_dir, "filter_rules"))
+    requests = ws.publish("requests", labeling.label_requests(emails, target, batch_size))
+    payloads = ws.publish("payloads", labeling.request_payloads(requests))
+    ws.log("label_replies", labeling.call_labeler(payloads, labeler))
+    replies = ws.read_log("label_replies")
+    preds = labeling.accepted_predictions(replies)
+    return ws.publish("emails", merge.merge_predictions(emails, preds, ts_literal(now)))

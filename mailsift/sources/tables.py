@@ -8,8 +8,12 @@ scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from mailsift.session import local_path
+
 # Columns of the stored email table, in table order.
 EMAIL_COLUMNS = [
     "thread_id", "sender", "subject", "date", "snippet", "full_text", "raw_body",
@@ -41,3 +45,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def emails_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "emails").select(*EMAIL_COLUMNS)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema=None,
+                 max_files: int = 1) -> DataFrame:
+    """A table read as a file stream, ``max_files`` files per micro-batch.
+
+    A table kept as a folder of parquet files streams that folder; a table
+    kept as one file streams its parent folder filtered to that file name, so
+    files landing later under the same name pattern are picked up in order.
+    """
+    path = table_path(tables_dir, name)
+    if schema is None:
+        schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    lp = local_path(path)
+    if lp is not None and os.path.isfile(lp):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
