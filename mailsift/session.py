@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "mailsift", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     Timestamps are handled in UTC, AQE is on so joins and partition counts are
@@ -28,6 +29,8 @@ def build_session(app_name: str = "mailsift", master: str | None = None,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

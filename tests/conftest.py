@@ -15,7 +15,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("mailsift-tests", master="local[8]", shuffle_partitions=8)
+    session = build_session("mailsift-tests", master="local[8]", shuffle_partitions=8,
+                            driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="mailsift-tests-")
