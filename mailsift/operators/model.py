@@ -106,9 +106,13 @@ def train_classifier(labeled: DataFrame, vocabulary_size: int = VOCABULARY_SIZE,
         ]
         weights = class_weights(docs)
         index = F.array_position(F.array(*[F.lit(c) for c in labels]), F.col("category")) - 1
+        # The forest's per-level passes run one task per partition: spread the
+        # rows over at least the cluster's task slots.
+        slots = docs.sparkSession.sparkContext.defaultParallelism
         train = (PipelineModel(featurize).transform(docs)
                  .join(F.broadcast(weights.select("category", "weight")), "category")
                  .select("features", index.cast("double").alias("label"), "weight")
+                 .repartition(slots)
                  .persist())
         forest = RandomForestClassifier(
             featuresCol="features", labelCol="label", weightCol="weight", numTrees=num_trees,
