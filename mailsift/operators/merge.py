@@ -16,6 +16,7 @@ from mailsift.functions.text import is_hex_id
 from mailsift.operators.joins import fits_broadcast
 from mailsift.operators.messages import body_text, has_messages
 from mailsift.operators.selection import NO_SUBJECT, UNKNOWN_SENDER
+from mailsift.session import shared_root
 from mailsift.sources.tables import CONTENT_COLUMNS, EMAIL_COLUMNS
 
 
@@ -57,6 +58,10 @@ def upsert_emails(emails: DataFrame, batch: DataFrame, now: Column,
         broadcast = fits_broadcast(latest)
     if not broadcast:
         return _project_merge(stored.join(latest, "thread_id", "full_outer"), now)
+    # The deduplicated batch is small and feeds three joins: write it once to
+    # the checkpoint folder instead of recomputing it for each.
+    shared_root(latest.sparkSession)
+    latest = latest.checkpoint()
     existing = _project_merge(stored.join(F.broadcast(latest), "thread_id", "left"), now)
     matched = stored.select("thread_id").join(
         F.broadcast(latest.select("thread_id")), "thread_id", "left_semi")

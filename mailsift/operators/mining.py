@@ -23,9 +23,11 @@ def sender_counts(labeled: DataFrame) -> DataFrame:
 def sender_purity(counts: DataFrame, min_count: int = 3, min_share: float = 0.8) -> DataFrame:
     """(category, sender) pairs holding at least ``min_count`` rows and more than
     ``min_share`` of the sender's labelled mail."""
-    totals = counts.groupBy("sender").agg(F.sum("n").cast("bigint").alias("sender_total"))
+    # Counts are already aggregated, so a sender's window holds at most one
+    # row per category however much mail the sender wrote.
+    w = Window.partitionBy("sender")
     return (
-        counts.join(totals, "sender")
+        counts.withColumn("sender_total", F.sum("n").over(w).cast("bigint"))
         .withColumn("share", F.col("n") / F.col("sender_total"))
         .where((F.col("n") >= min_count) & (F.col("share") > F.lit(min_share)))
         .select("category", "sender", "n", "sender_total", "share")
@@ -75,10 +77,9 @@ def keyword_dominance(hits: DataFrame, min_docs: int = 6, ratio: float = 3) -> D
     """Terms found in at least ``min_docs`` rows of a category and in more than
     ``ratio`` times as many rows of it as of all other categories together."""
     docs = hits.groupBy("category", "term").agg(F.count(F.lit(1)).cast("bigint").alias("docs"))
-    totals = docs.groupBy("term").agg(F.sum("docs").cast("bigint").alias("__all"))
+    w = Window.partitionBy("term")
     return (
-        docs.join(totals, "term")
-        .withColumn("others", F.col("__all") - F.col("docs"))
+        docs.withColumn("others", F.sum("docs").over(w).cast("bigint") - F.col("docs"))
         .where((F.col("docs") >= min_docs) & (F.col("docs") > F.lit(ratio) * F.col("others")))
         .select("category", "term", "docs", "others")
     )
