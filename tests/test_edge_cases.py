@@ -193,3 +193,31 @@ def test_apply_labels_adds_once(spark):
     assert {r["message_id"]: r["label_ids"] for r in once.collect()} == {"m1": ["INBOX", "L1"], "m2": ["X"]}
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
     assert actions.count() == 1 and actions2.count() == 0
+
+
+def test_enrich_refills_only_refetchable_short_rows(spark):
+    import base64
+    from mailsift.sources.threads import THREAD
+
+    def b64(s):
+        return base64.urlsafe_b64encode(s.encode()).decode().rstrip("=")
+
+    def thread(tid, data, mime="text/plain"):
+        payload = {"partId": "", "mimeType": mime, "filename": "", "headers": [],
+                   "body": {"size": 1, "data": data, "attachmentId": None}, "parts": None}
+        return {"id": tid, "historyId": "1", "messages": [
+            {"id": "m-" + tid, "threadId": tid, "labelIds": [], "snippet": "fresh", "internalDate": "0",
+             "payload": payload}]}
+
+    hexid, hexid2 = "0123456789abcdef", "fedcba9876543210"
+    emails = spark.createDataFrame([
+        _email(hexid, sender=None, text=""), _email(hexid2, text="x" * 200),
+        _email("<a@b>", text=""), _email("ABCDEF0123456789", text=None)], EMAIL_DDL)
+    threads = spark.createDataFrame([thread(hexid, b64("new body")), thread(hexid2, b64("other")),
+                                     thread("<a@b>", b64("nope"))], THREAD)
+    out = {r["thread_id"]: r for r in merge.enrich_emails(emails, threads, ts_literal(NOW)).collect()}
+    assert out[hexid]["full_text"] == "Subject: s\nSender: Unknown Sender\n\nnew body"
+    assert out[hexid]["raw_body"] == "new body" and out[hexid]["snippet"] == "fresh"
+    assert out[hexid]["updated_at"].year == 2027
+    assert out[hexid2]["full_text"] == "x" * 200
+    assert out["<a@b>"]["full_text"] == "" and out["ABCDEF0123456789"]["full_text"] is None

@@ -107,3 +107,46 @@ def test_archive_rows_cover_every_record(spark, sf001):
     assert rows + mbox_rejects == records
     summary = ingest_jobs.import_summary(spark, sf001).first()
     assert summary["records"] == records and summary["parsed"] == rows
+
+
+DATE = re.compile(
+    r"^\s*(?:[A-Za-z]{3},\s*)?(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4})\s+(\d{1,2}):(\d{2})(?::(\d{2}))?"
+    r"\s+(?:[+-]\d{4}|[A-Za-z]{1,5})(?:\s*\([^()]*\))?\s*$")
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+
+def _wallclock(value):
+    import datetime as dt
+    m = DATE.match(value or "")
+    if not m or m.group(2).lower() not in MONTHS:
+        return None
+    try:
+        return dt.datetime(int(m.group(3)), MONTHS.index(m.group(2).lower()) + 1, int(m.group(1)),
+                           int(m.group(4)), int(m.group(5)), int(m.group(6) or 0))
+    except ValueError:
+        return None
+
+
+def test_normalize_dates_match_python(spark, sf001):
+    want = {}
+    for t in _threads(sf001):
+        for m in t["messages"] or []:
+            dh = _last(m["payload"]["headers"], "date")
+            want[m["id"]] = (dh, _wallclock(dh))
+    got = {r["message_id"]: (r["date_header"], r["date"]) for r in ingest_jobs.normalize_dates(spark, sf001).collect()}
+    assert got == want
+
+
+def test_html_to_text_match_python(spark, sf001):
+    rows = pq.read_table(os.path.join(sf001, "emails.parquet"), columns=["thread_id", "raw_body"]).to_pylist()
+    want = {}
+    for r in rows:
+        if r["raw_body"] is None:
+            continue
+        a = WS.sub(" ", re.sub(r"<[^>]+>", " ", r["raw_body"])).strip(" ")
+        t = WS.sub(" ", html.unescape(re.sub(r"<[^<]+?>", " ", r["raw_body"]))).strip(" ")
+        want[r["thread_id"]] = (a, t)
+    got = {r["thread_id"]: (r["archive_text"], r["thread_text"])
+           for r in ingest_jobs.html_to_text(spark, sf001).collect()}
+    bad = [k for k in want if got.get(k) != want[k]]
+    assert not bad, bad[:3]
