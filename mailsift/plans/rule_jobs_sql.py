@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the rule and rule-mining jobs (tables registered as views by name)."""
+"""DuckDB SQL stating the expected rows of the rule and rule-mining jobs (tables registered as views by name)."""
 
 _TOP_SCORE = """
 top AS (

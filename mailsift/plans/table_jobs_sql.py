@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the table jobs, over tables registered as views by name.
+"""DuckDB SQL stating the expected rows of the table jobs, over tables registered as views by name.
 
 Each constant states what the job of the same name returns; tests run it
 next to the Spark job and compare the rows.  ``now`` is the default as-of

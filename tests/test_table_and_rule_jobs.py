@@ -1,4 +1,4 @@
-"""Table, rule and rule-mining jobs against their DuckDB reference SQL at sf0.01."""
+"""Table, rule and rule-mining jobs against DuckDB SQL stating their expected rows at sf0.01."""
 
 import pytest
 
@@ -33,5 +33,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sql, sf001)
