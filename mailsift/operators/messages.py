@@ -51,6 +51,11 @@ def _sender(headers: Column) -> Column:
     return F.coalesce(header_last(headers, "from"), F.lit(UNKNOWN_SENDER))
 
 
+def first_sender(headers: Column) -> Column:
+    """The From value of a header list as the sync reads it (last one wins, default when absent)."""
+    return _sender(headers)
+
+
 def extract_headers(threads: DataFrame) -> DataFrame:
     """Subject, sender and date text of each thread's first message, with defaults."""
     h = F.col("messages")[0]["payload"]["headers"]
