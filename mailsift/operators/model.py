@@ -38,6 +38,12 @@ VOCABULARY_SIZE = 5000
 NUM_TREES = 300
 MAX_DEPTH = 30
 SEED = 42
+# Split candidates per feature.  TF-IDF features are mostly zero, so 16 bins
+# lose little and halve the per-node statistics the forest aggregates.
+MAX_BINS = 16
+# Memory (per task) for node statistics: more nodes are split per pass over
+# the data, which matters because each tree level costs a full pass.
+NODE_STATS_MB = 1024
 # Upper bound on distinct categories a model may learn.
 MAX_CLASSES = 10_000
 
@@ -117,6 +123,7 @@ def train_classifier(labeled: DataFrame, vocabulary_size: int = VOCABULARY_SIZE,
         forest = RandomForestClassifier(
             featuresCol="features", labelCol="label", weightCol="weight", numTrees=num_trees,
             maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed, cacheNodeIds=True,
+            maxBins=MAX_BINS, maxMemoryInMB=NODE_STATS_MB,
             probabilityCol="probability", rawPredictionCol="raw", predictionCol="prediction")
         fitted = forest.fit(train)
         train.unpersist()
