@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -83,3 +84,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would).
+
+    Jobs with Python stages (MIME parsing, entity unescaping, labeller calls,
+    per-task counting) pickle functions by module reference, so executors need
+    the package.  A zip of it is added to the session once.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.dirname(pkg_dir)
+    root = local_path(shared_root(spark))
+    folder = os.path.join(root, "pkg") if root is not None else tempfile.mkdtemp(prefix="mailsift-pkg-")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, f"mailsift-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, dirnames, filenames in os.walk(pkg_dir):
+            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+            for name in filenames:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, base))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))

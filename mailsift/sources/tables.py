@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsift.session import local_path
+from mailsift.session import local_path, ship_package
 
 # Columns of the stored email table, in table order.
 EMAIL_COLUMNS = [
@@ -40,6 +40,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored table as a DataFrame."""
+    ship_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -55,6 +56,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema=None,
     kept as one file streams its parent folder filtered to that file name, so
     files landing later under the same name pattern are picked up in order.
     """
+    ship_package(spark)
     path = table_path(tables_dir, name)
     if schema is None:
         schema = spark.read.parquet(path).schema
