@@ -1,0 +1,66 @@
+"""An email table stored in hash buckets of the thread id, rewritten bucket by bucket.
+
+A micro-batch touches the buckets of its keys only: those buckets are read
+(partition pruning skips the rest), merged, staged, and swapped in with
+Spark's dynamic partition overwrite.  Every merge is idempotent (the stored
+order value of each key makes replays and late rows no-ops), so a batch that
+dies half-way is simply run again; a commit marker written after the swap
+tells a restarted stream which batches are done.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mailsift.session import path_exists
+
+BUCKET = "bucket"
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+class BucketedTable:
+    """Parquet table at ``root/data`` partitioned by ``bucket``, with commit markers."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64, key: str = "thread_id"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+        self.key = key
+
+    @property
+    def data(self) -> str:
+        return f"{self.root}/data"
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, f"{self.root}/initialized")
+
+    def initialize(self, df: DataFrame) -> None:
+        """Write the starting table once (a no-op when it is already there)."""
+        if self.exists():
+            return
+        (df.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
+         .repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.data))
+        self.spark.createDataFrame([(1,)], "ok INT").write.mode("overwrite").parquet(f"{self.root}/initialized")
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        df = self.spark.read.parquet(self.data)
+        if buckets is not None:
+            df = df.where(F.col(BUCKET).isin(buckets))
+        return df
+
+    def committed(self, batch_id: int) -> bool:
+        return path_exists(self.spark, f"{self.root}/commits/batch={batch_id}/_SUCCESS")
+
+    def replace_buckets(self, staged: DataFrame, batch_id: int) -> None:
+        """Swap in the staged rows of the buckets they cover, then mark the batch done."""
+        (staged.repartition(BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.data))
+        self.mark(batch_id)
+
+    def mark(self, batch_id: int) -> None:
+        self.spark.createDataFrame([(batch_id,)], "batch_id BIGINT").write.mode("overwrite") \
+            .parquet(f"{self.root}/commits/batch={batch_id}")
