@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsift.functions.terms import terms_found
 from mailsift.operators.rules import MAX_RULES
 
 
@@ -59,17 +60,15 @@ def candidate_terms(features: DataFrame, max_terms: int = MAX_RULES) -> list[str
 def term_hits(labeled: DataFrame, terms: list[str], text_col: str = "full_text") -> DataFrame:
     """(thread, term) pairs where the lower-cased text contains the term anywhere.
 
-    The candidate list is bounded by the top-feature cut, so it travels in the
-    plan as a literal array; each row tests it in the JVM and emits its hits.
-    NULL text hits nothing.
+    The candidate list is bounded by the top-feature cut, so it travels with
+    the plan; texts are lower-cased in the JVM and searched for all terms in
+    one pass.  NULL text hits nothing.
     """
     if not terms:
         return labeled.select("thread_id", "category", F.lit(None).cast("string").alias("term")).limit(0)
-    arr = F.array(*[F.lit(t) for t in terms])
     low = labeled.select("thread_id", "category", F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("__t"))
-    hits = low.select(
-        "thread_id", "category",
-        F.explode_outer(F.filter(arr, lambda t: F.col("__t").contains(t))).alias("term"))
+    hits = low.select("thread_id", "category",
+                      F.explode_outer(terms_found(F.col("__t"), terms)).alias("term"))
     return hits.where(F.col("term").isNotNull())
 
 
