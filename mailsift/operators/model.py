@@ -42,8 +42,32 @@ SEED = 42
 # lose little and halve the per-node statistics the forest aggregates.
 MAX_BINS = 16
 # Memory (per task) for node statistics: more nodes are split per pass over
-# the data, which matters because each tree level costs a full pass.
-NODE_STATS_MB = 1024
+# the data, which matters because each tree level costs a full pass.  The
+# budget is half the heap per concurrent task, within these bounds.
+NODE_STATS_MB_MIN = 64
+NODE_STATS_MB_MAX = 1024
+
+
+def _megabytes(size: str) -> float:
+    size = size.strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if size and size[-1] == "b":
+        size = size[:-1]
+    if size and size[-1] in units:
+        return float(size[:-1]) * units[size[-1]]
+    return float(size) / (1024 * 1024)
+
+
+def node_stats_mb(spark) -> int:
+    """Per-task memory for the forest's node statistics, from the configured heap."""
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if sc.master.startswith("local"):
+        heap, slots = conf.get("spark.driver.memory", "1g"), sc.defaultParallelism
+    else:
+        heap, slots = conf.get("spark.executor.memory", "1g"), int(conf.get("spark.executor.cores", "1"))
+    budget = _megabytes(heap) * 0.5 / max(1, slots)
+    return int(min(NODE_STATS_MB_MAX, max(NODE_STATS_MB_MIN, budget)))
 # Upper bound on distinct categories a model may learn.
 MAX_CLASSES = 10_000
 
@@ -123,7 +147,7 @@ def train_classifier(labeled: DataFrame, vocabulary_size: int = VOCABULARY_SIZE,
         forest = RandomForestClassifier(
             featuresCol="features", labelCol="label", weightCol="weight", numTrees=num_trees,
             maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed, cacheNodeIds=True,
-            maxBins=MAX_BINS, maxMemoryInMB=NODE_STATS_MB,
+            maxBins=MAX_BINS, maxMemoryInMB=node_stats_mb(docs.sparkSession),
             probabilityCol="probability", rawPredictionCol="raw", predictionCol="prediction")
         fitted = forest.fit(train)
         train.unpersist()
