@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mailsift.operators import features, merge, model, rules, selection
 from mailsift.plans.rule_jobs import model_predictions
 from mailsift.plans.workspace import DEFAULT_NOW, Workspace, dataset_key, model_dir, ts_literal
-from mailsift.session import path_exists
+from mailsift.session import path_exists, shared_root
 from mailsift.sources.tables import emails_table, read_table
 
 
@@ -143,7 +143,9 @@ def predict_into(emails: DataFrame, m: PipelineModel | None, hard_rules: DataFra
         return emails
     rows = selection.select_for_scoring(emails)
     preds = model.score(m, rows)
-    final = overridden_scores(preds, hard_rules, guards)
+    # Score once: the merge measures, joins and publishes from the checkpoint.
+    shared_root(emails.sparkSession)
+    final = overridden_scores(preds, hard_rules, guards).checkpoint()
     return store_scores(emails, final, now)
 
 
