@@ -65,11 +65,6 @@ def is_hex_id(col: Column) -> Column:
     return F.coalesce(col.rlike(HEX_ID_PATTERN), F.lit(False))
 
 
-def lower_contains(text: Column, pattern: Column) -> Column:
-    """``pattern`` occurs in lower-cased ``text``; NULL text matches nothing."""
-    return F.coalesce(F.lower(text).contains(pattern), F.lit(False))
-
-
 def is_blank(col: Column) -> Column:
     """NULL or only whitespace."""
     return col.isNull() | (F.regexp_replace(col, WHITESPACE_RUN, "") == "")
