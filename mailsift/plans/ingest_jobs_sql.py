@@ -15,3 +15,26 @@ SELECT id AS thread_id,
   coalesce(list_filter(hs, lambda x: lower(x.name) = 'date')[-1].value, '') AS date_header
 FROM h
 """
+
+_DATE = (r"^\s*(?:[A-Za-z]{3},\s*)?(\d{1,2})\s+([A-Za-z]{3})\s+(\d{4})\s+(\d{1,2}):(\d{2})(?::(\d{2}))?"
+         r"\s+(?:[+-]\d{4}|[A-Za-z]{1,5})(?:\s*\([^()]*\))?\s*$")
+
+NORMALIZE_DATES_SQL = """
+WITH m AS (SELECT t.id AS thread_id, unnest(t.messages) AS m FROM threads t),
+d AS (
+  SELECT thread_id, m.id AS message_id,
+         list_filter(m.payload.headers, lambda x: lower(x.name) = 'date')[-1].value AS date_header
+  FROM m),
+g AS (
+  SELECT *, regexp_extract(date_header, '{p}', ['d', 'mon', 'y', 'h', 'mi', 's']) AS x,
+         coalesce(regexp_matches(date_header, '{p}'), false) AS ok
+  FROM d)
+SELECT thread_id, message_id, date_header,
+  CASE WHEN ok AND list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct',
+                                  'nov', 'dec'], lower(x.mon)) IS NOT NULL
+       THEN try_strptime(printf('%04d-%02d-%02d %02d:%02d:%02d', TRY_CAST(x.y AS INT),
+              list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct',
+                             'nov', 'dec'], lower(x.mon)), TRY_CAST(x.d AS INT), TRY_CAST(x.h AS INT), TRY_CAST(x.mi AS INT),
+              CASE WHEN x.s = '' THEN 0 ELSE TRY_CAST(x.s AS INT) END), '%Y-%m-%d %H:%M:%S') END AS date
+FROM g
+""".replace("{p}", _DATE)
