@@ -38,3 +38,23 @@ SELECT thread_id, message_id, date_header,
               CASE WHEN x.s = '' THEN 0 ELSE TRY_CAST(x.s AS INT) END), '%Y-%m-%d %H:%M:%S') END AS date
 FROM g
 """.replace("{p}", _DATE)
+
+FLATTEN_PARTS_SQL = """
+WITH m AS (SELECT t.id AS thread_id, unnest(t.messages) AS m FROM threads t),
+nodes AS (
+  SELECT thread_id, m.id AS message_id,
+    [{'depth': 0, 'mime_type': m.payload.mimeType, 'filename': m.payload.filename,
+      'data': m.payload.body.data, 'attachment_id': m.payload.body.attachmentId}]
+    || flatten([
+         [{'depth': 1, 'mime_type': p.mimeType, 'filename': p.filename, 'data': p.body.data,
+           'attachment_id': p.body.attachmentId}]
+         || [{'depth': 2, 'mime_type': q.mimeType, 'filename': q.filename, 'data': q.body.data,
+              'attachment_id': q.body.attachmentId} FOR q IN coalesce(p.parts, [])]
+       FOR p IN coalesce(m.payload.parts, [])]) AS ns
+  FROM m),
+flat AS (SELECT thread_id, message_id, unnest(ns) AS n, generate_subscripts(ns, 1) AS pos FROM nodes)
+SELECT thread_id, message_id, (pos - 1)::INTEGER AS position, n.depth::INTEGER AS depth,
+       n.mime_type, n.filename, coalesce(length(n.data), 0)::BIGINT AS encoded_size,
+       n.attachment_id
+FROM flat
+"""
