@@ -82,3 +82,14 @@ SELECT coalesce(e_id, l_id) AS thread_id,
        ELSE updated_at END AS updated_at
 FROM j
 """
+
+ENRICHMENT_REPORT_SQL = """
+WITH short AS (
+  SELECT thread_id, coalesce(regexp_full_match(thread_id, '[0-9a-fA-F]{16,}'), false) AS hex
+  FROM emails WHERE full_text IS NULL OR strlen(full_text) < 100),
+refetched AS (SELECT id FROM threads WHERE messages IS NOT NULL AND len(messages) > 0)
+SELECT count(*) FILTER (WHERE hex)::BIGINT AS candidates,
+       count(*) FILTER (WHERE hex AND r.id IS NOT NULL)::BIGINT AS enriched,
+       count(*) FILTER (WHERE NOT hex)::BIGINT AS skipped_not_hex
+FROM short s LEFT JOIN refetched r ON r.id = s.thread_id
+"""

@@ -17,6 +17,7 @@ CASES = [
     (table_jobs.new_emails, table_jobs_sql.NEW_EMAILS_SQL),
     (table_jobs.batch_categories, table_jobs_sql.BATCH_CATEGORIES_SQL),
     (table_jobs.upsert_emails, table_jobs_sql.UPSERT_EMAILS_SQL),
+    (table_jobs.enrichment_report, table_jobs_sql.ENRICHMENT_REPORT_SQL),
     (rule_jobs.apply_hard_rules, rule_jobs_sql.APPLY_HARD_RULES_SQL),
     (rule_jobs.guard_categories, rule_jobs_sql.GUARD_CATEGORIES_SQL),
     (rule_jobs.classify_by_rules, rule_jobs_sql.CLASSIFY_BY_RULES_SQL),
