@@ -12,11 +12,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.functions import terms
+
 # Upper bound on rules embedded in a plan.
 MAX_RULES = 50_000
 
 REVIEW_CATEGORY = "Other/Review"
 
+# Above this many rules, patterns are found with one multi-pattern pass per
+# field instead of one substring test per rule.
+SEARCH_ABOVE = 64
+
+
+def _pattern_hits(df: DataFrame, rows: list, sender: str, body: str) -> DataFrame:
+    """Adds ``__sh`` and ``__bh``: the sender and body patterns found in each row."""
+    return df.withColumn("__sh", terms.terms_found(F.col(sender), sorted(
+        {r["pattern"] for r in rows if r["field"] == "sender"}))).withColumn(
+        "__bh", terms.terms_found(F.col(body), sorted({r["pattern"] for r in rows if r["field"] == "body"})))
+
+
+def _first_match_by_search(rows: list, sender_hits: Column, body_hits: Column) -> Column:
+    """First rule (in list order) whose pattern was found in its field, as (category, priority)."""
+    ordered = F.array(*[F.struct(F.lit(r["field"]).alias("field"), F.lit(r["pattern"]).alias("pattern"),
+                                 F.lit(r["category"]).alias("category"),
+                                 F.lit(r["priority"]).cast("int").alias("priority")) for r in rows])
+    matched = F.filter(ordered, lambda r: F.coalesce(
+        F.when(r["field"] == "sender", F.array_contains(sender_hits, r["pattern"]))
+        .when(r["field"] == "body", F.array_contains(body_hits, r["pattern"])), F.lit(False)))
+    first = F.try_element_at(matched, F.lit(1))
+    return F.when(first.isNotNull(), F.struct(first["category"].alias("category"),
+                                              first["priority"].alias("priority")))
+
 
 def collect_rules(rules: DataFrame, columns: list[str], order: list[str]) -> list:
     """Read a bounded rule table to the driver in priority order."""
@@ -112,8 +138,12 @@ def classify_by_rules(emails: DataFrame, rules: DataFrame, text_col: str = "full
             return F.lit(False)
         return F.coalesce(target.contains(F.lit(r["pattern"])), F.lit(False))
 
-    hit = _first_match(rows, test, lambda r: F.struct(F.lit(r["category"]).alias("category"),
-                                                       F.lit(r["priority"]).cast("int").alias("priority")))
+    if len(rows) > SEARCH_ABOVE and terms.available():
+        lowered = _pattern_hits(lowered, rows, "__s", "__b")
+        hit = _first_match_by_search(rows, F.col("__sh"), F.col("__bh"))
+    else:
+        hit = _first_match(rows, test, lambda r: F.struct(F.lit(r["category"]).alias("category"),
+                                                           F.lit(r["priority"]).cast("int").alias("priority")))
     if hit is None:
         category, priority = F.lit(None).cast("string"), F.lit(None).cast("int")
     else:

@@ -221,3 +221,18 @@ def test_enrich_refills_only_refetchable_short_rows(spark):
     assert out[hexid]["updated_at"].year == 2027
     assert out[hexid2]["full_text"] == "x" * 200
     assert out["<a@b>"]["full_text"] == "" and out["ABCDEF0123456789"]["full_text"] is None
+
+
+def test_rule_search_path_equals_case_chain(spark, sf001, monkeypatch):
+    import os
+    emails = spark.read.parquet(os.path.join(sf001, "emails.parquet")).select("thread_id", "sender", "full_text")
+    terms = [r["term"] for r in spark.read.parquet(os.path.join(sf001, "term_weights.parquet"))
+             .orderBy(F.desc("importance"), "term").limit(150).collect()]
+    rows = [(i + 1, "body" if i % 3 else "sender", t, f"C{i % 7}") for i, t in enumerate(terms)]
+    rule_df = spark.createDataFrame(rows, "priority INT, field STRING, pattern STRING, category STRING")
+    monkeypatch.setattr(rules, "SEARCH_ABOVE", 10_000)
+    chain = sorted(map(tuple, rules.classify_by_rules(emails, rule_df).collect()), key=repr)
+    monkeypatch.setattr(rules, "SEARCH_ABOVE", 0)
+    search = sorted(map(tuple, rules.classify_by_rules(emails, rule_df).collect()), key=repr)
+    assert search == chain
+    assert any(r[1] is not None for r in chain)
