@@ -88,9 +88,17 @@ def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
             .join(known, "category", "left_semi").select("category", "label_index", "n"))
 
 
-def score_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Most probable category and its probability for every email without a manual label."""
-    m = saved_model(spark, tables_dir)
+SCORES_SCHEMA = "thread_id STRING, category STRING, confidence DOUBLE"
+
+
+def score_emails(spark: SparkSession, tables_dir: str, train_if_missing: bool = True) -> DataFrame:
+    """Most probable category and its probability for every email without a manual label.
+
+    With no saved model (and ``train_if_missing`` off) there is nothing to score: no rows.
+    """
+    m = saved_model(spark, tables_dir, train_if_missing)
+    if m is None:
+        return spark.createDataFrame([], SCORES_SCHEMA)
     rows = selection.select_for_scoring(emails_table(spark, tables_dir)).select("thread_id", "full_text")
     return model.score(m, rows).select("thread_id", "category", "confidence")
 
@@ -149,9 +157,13 @@ def predict_into(emails: DataFrame, m: PipelineModel | None, hard_rules: DataFra
     return store_scores(emails, final, now)
 
 
-def predict_all(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """Score, override and store predictions for all mail without a manual label."""
-    m = saved_model(spark, tables_dir)
+def predict_all(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW,
+                train_if_missing: bool = True) -> DataFrame:
+    """Score, override and store predictions for all mail without a manual label.
+
+    With no saved model (and ``train_if_missing`` off) the table is published unchanged.
+    """
+    m = saved_model(spark, tables_dir, train_if_missing)
     out = predict_into(emails_table(spark, tables_dir), m, read_table(spark, tables_dir, "hard_rules"),
                        read_table(spark, tables_dir, "guards"), ts_literal(now))
     return Workspace(spark, "predict_all").publish("emails", out)

@@ -37,27 +37,27 @@ def build_session(app_name: str = "mailsift", master: str | None = None,
     return builder.getOrCreate()
 
 
+_ROOTS: dict[int, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their snapshots, models, checkpoints and logs below it, so
     every executor and a restarted driver see the same files.  On a local
-    master with no setting, a private folder is created and registered (the
-    case of tests and single-machine runs); on a cluster the setting is
-    required.
+    master with no setting, a private folder is created and registered as
+    the checkpoint folder (the case of tests and single-machine runs); on a
+    cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _ROOTS.get(id(sc)) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="mailsift-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    _ROOTS[id(sc)] = root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
