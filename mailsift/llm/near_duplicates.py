@@ -154,8 +154,8 @@ def keep_one_per_group(df: DataFrame, width: int = 5, percent: int = 80, key: st
     Texts without words all stay.  Rows that repeat an id are one document, of which one row stays.
     """
     groups = near_duplicates(df, width, percent, key, text)
-    gone = written(groups.where("not kept").select("doc_id").distinct(), "near-duplicate-ids")
-    repeated = written(groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
-    rows = df.join(gone, column(key) == gone.doc_id, "left_anti")
-    return (rows.join(repeated, rows[key] == repeated.doc_id, "left_anti")
-            .union(rows.join(repeated, rows[key] == repeated.doc_id, "left_semi").dropDuplicates([key])))
+    gone = written(groups.where("not kept").select(F.col("doc_id").alias("__id")).distinct(), "near-duplicate-ids")
+    repeated = written(groups.groupBy(F.col("doc_id").alias("__id")).agg(F.count("*").alias("n")).where("n > 1").select("__id"), "repeated-ids")
+    same = column(key) == F.col("__id")
+    rows = df.join(gone, same, "left_anti")
+    return rows.join(repeated, same, "left_anti").union(rows.join(repeated, same, "left_semi").dropDuplicates([key]))
