@@ -11,6 +11,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 _CUT = re.compile(r" (?=\S)")
 
@@ -45,34 +46,74 @@ def frequent_words(path: str) -> list[str]:
     return sorted({t[1:] for t in texts if len(t) > 1 and t[0] == " " and not re.search(r"\s|�", t[1:])})
 
 
+# Visible characters whose classes are the same in every Unicode version; both encoders below split them alike.
+_SETTLED = re.compile(r"[!-~\u00a1-\u024f]+")
+
+
+def _rank_encoder(path: str) -> Callable[[str], list[int]] | None:
+    """A faster encoder for short strings, if the file's merges are made in the order of their ids."""
+    import tiktoken
+    with open(path, encoding="utf-8") as f:
+        model = json.load(f)["model"]
+    vocab, merges = model["vocab"], model["merges"]
+    made = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in merges]
+    if made != sorted(made) or len(merges) + 256 > len(vocab):
+        return None
+    # The byte-level alphabet: visible Latin-1 characters stand for themselves, the other bytes follow from U+0100 on.
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    byte = {chr(b if b in visible else next(others)): b for b in range(256)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocab.items() if all(c in byte for c in token)}
+    ranks = {token: i for token, i in ranks.items() if i <= made[-1]}
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    return tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+class _Words(dict):
+    """Values of words by word; a missing one is made, and kept while there is room for it."""
+
+    def __init__(self, make: Callable[[str], object], room: int):
+        super().__init__()
+        self.make, self.room = make, room
+
+    def __missing__(self, word: str):
+        value = self.make(word)
+        if len(self) < self.room:
+            self[word] = value
+        return value
+
+
 class WordCache:
     """Encodes texts word by word; ``value`` turns the ids of a word into what callers add up.
 
-    ``first`` holds the frequent words and stays; words met on the way are kept in a second
-    table that is emptied when it holds ``room`` words, so memory is bounded.
+    Frequent words come early and stay; of the rare rest up to ``room`` words are kept, so memory is bounded.
     """
 
-    def __init__(self, path: str, value: Callable[[list[int]], object], first: dict | None = None,
-                 room: int = 400_000):
-        self.tokenizer, self.value, self.room = _load(path), value, room
+    def __init__(self, path: str, value: Callable[[list[int]], object], room: int = 500_000):
+        self.tokenizer, self.value = _load(path), value
         self.whole = not cuts_at_spaces(path)
-        self.first = first or {}
-        self.words = dict(self.first)
+        self.by_rank = None if self.whole else _rank_encoder(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = _Words(self._word, room)
+
+    def encode(self, text: str):
+        """The value of a string as a whole, by the tokenizers library."""
+        return self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode(self, texts: list[str]) -> list:
-        return [self.value(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _word(self, word: str):
+        if self.by_rank and _SETTLED.fullmatch(word):
+            return self.value(self.by_rank(" " + word))
+        return self.encode(" " + word)
 
     def parts(self, text: str) -> list:
         """The values of a text's words, in order."""
         if self.whole or any(s in text for s in self.special):
-            return self._encode([text])
+            return [self.encode(text)]
         head, *words = _CUT.split(text)
-        known = self.words
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) + len(new) > self.room + len(self.first):
-                known = self.words = dict(self.first)
-                new = [w for w in set(words) if w not in known]
-            known.update(zip(new, self._encode([" " + w for w in new]), strict=True))
-        return self._encode([head]) + [known[w] for w in words]
+        return [self.encode(head), *map(self.words.__getitem__, words)]
+
+
+@lru_cache(maxsize=2)
+def word_cache(path: str, value: Callable[[list[int]], object]) -> WordCache:
+    """One cache for all tasks of a Python worker."""
+    return WordCache(path, value)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import struct
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mailsift.llm.bpe import WordCache
+from mailsift.llm.bpe import word_cache
 from mailsift.llm.frames import append_columns, column, written
 from mailsift.session import ship_package
 
@@ -46,6 +46,11 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return place, offset, np.array(fill, np.int64)
 
 
+def _ids(ids: list[int]) -> bytes:
+    """Token ids as little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def cut_into_pieces(df: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, id_column: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Tokenise every document, close it with ``end_id`` and cut what is longer than a sequence.
@@ -53,10 +58,10 @@ def cut_into_pieces(df: DataFrame, tokenizer: str, capacity: int, end_id: int =
     One row per piece: ``piece`` counts from 0, ``start`` is the number of the document's ids before it,
     ``ids_crc32`` the checksum of its ids.  All pieces of a cut document are full but the first.
     """
-    last = np.uint32(end_id).astype("<u4").tobytes()
+    last = _ids([end_id])
 
     def make():
-        cache = WordCache(tokenizer, lambda ids: array("I", ids).tobytes(), room=250_000)
+        cache = word_cache(tokenizer, _ids)
 
         def pieces(texts):
             starts, sums = [], []

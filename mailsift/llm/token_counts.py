@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.bpe import WordCache, frequent_words
+from mailsift.llm.bpe import frequent_words, word_cache
 from mailsift.llm.frames import append_columns
 
 
@@ -18,12 +18,12 @@ def count_tokens(df: DataFrame, tokenizer: str, text: str = "text", keep_text: b
     text count as the tokenizers library counts them by default.  NULL and '' have no tokens; an input
     column named ``n_tokens`` is replaced.
     """
-    words = frequent_words(tokenizer)
-    lengths = df.sparkSession.sparkContext.broadcast(
-        dict(zip(words, WordCache(tokenizer, len)._encode([" " + w for w in words]), strict=True)) if words else {})
+    cache = word_cache(tokenizer, len)
+    lengths = df.sparkSession.sparkContext.broadcast({w: cache.encode(" " + w) for w in frequent_words(tokenizer)})
 
     def make():
-        cache = WordCache(tokenizer, len, lengths.value)
+        cache = word_cache(tokenizer, len)
+        cache.words.update(lengths.value)
         return lambda texts: [[sum(cache.parts(t)) if t else 0 for t in texts]]
 
     return append_columns(df, text, {"n_tokens": "bigint"}, make, keep_text)
