@@ -79,9 +79,11 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80, key: str =
     union in common are linked, and linked classes form a component, named by its smallest id; that row is kept.  Texts
     without words are linked with nothing.  Repeated ids get the same answer on each row.
 
-    Classes that share a run of retained values meet in its inverted list.  A list never pairs all its members: they are
-    compared with its most central member, then with the most central one of those left outside its component, and
-    so on while that finds links.  The sketch of the union rules out most pairs, the full sets decide the rest.
+    Classes that share a run of retained values meet in its inverted list.  A list never pairs all its members: each is
+    compared with the most and the least central of them, by how many listings they share with others.  That covers all
+    pairs of up to three members.  In the long lists of a text with many copies, whatever is close to the others is
+    closer still to the text they stem from; copies that are closer to one another share their changes, and so have
+    short lists of their own.  The sketch of the union rules out most pairs, the full sets decide the rest.
     """
     prints = written(sketches(df, width, key, text), "sketches")
     classes = written(prints.where("n_shingles > 0").groupBy("whole", "n_shingles")
@@ -90,42 +92,21 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80, key: str =
     shared = listed.groupBy("list").agg(F.count("*").alias("size")).where("size > 1")
     members = written(listed.join(shared, "list"), "sketch-lists")
     central = members.groupBy("id").agg(F.sum("size").alias("central"))
-    open_members = written(members.drop("size").join(central, "id"), "sketch-lists")
-
-    links = tested = components = None
-    while True:
-        leaders = open_members.groupBy("list").agg(F.max_by(F.struct("id", "n_shingles"), F.struct("central", -F.col("id"))).alias("leader"))
-        ratio = F.least("n_shingles", "leader.n_shingles") * 100 >= percent * F.greatest("n_shingles", "leader.n_shingles")
-        pairs = (members.join(leaders, "list").where((F.col("id") != F.col("leader.id")) & ratio)
-                 .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct())
-        if components is not None:
-            pairs = _across(pairs, components).join(tested, ["a", "b"], "left_anti")
-        pairs = written(pairs, "sketch-pairs")
-        found = written(_confirmed(pairs, classes, df, width, percent, key, text), "links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        tested = pairs if tested is None else tested.union(pairs)
-        components = connected_components(links)
-        labelled = open_members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        led = leaders.select("list", F.col("leader.id").alias("id")).join(components, "id", "left").select("list", F.coalesce("component", "id").alias("component"))
-        open_members = written(labelled.join(led, ["list", "component"], "left_anti").select(open_members.columns), "sketch-lists")
-
-    named = classes.select("whole", "n_shingles", "id")
-    if components is not None:
-        named = named.join(components, "id", "left").withColumn("id", F.coalesce("component", "id")).drop("component")
+    rank, member = F.struct("central", -F.col("id")), F.struct("id", "n_shingles")
+    leaders = (members.join(central, "id").groupBy("list")
+               .agg(F.array_distinct(F.array(F.max_by(member, rank), F.min_by(member, rank))).alias("leaders")))
+    ratio = F.least("n_shingles", "leader.n_shingles") * 100 >= percent * F.greatest("n_shingles", "leader.n_shingles")
+    pairs = (members.join(leaders, "list").select("id", "n_shingles", F.explode("leaders").alias("leader"))
+             .where((F.col("id") != F.col("leader.id")) & ratio)
+             .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct())
+    components = connected_components(_confirmed(pairs, classes, df, width, percent, key, text))
+    named = (classes.select("whole", "n_shingles", "id").join(components, "id", "left")
+             .select("whole", "n_shingles", F.coalesce("component", "id").alias("id")))
     return (prints.drop("sketch").join(named, ["whole", "n_shingles"], "left")
             .select("doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _across(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs that do not lie in one component."""
-    one, two = (components.select(F.col("id").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
-    return (pairs.join(one, "a", "left").join(two, "b", "left")
-            .where(F.coalesce("ca", "a") != F.coalesce("cb", "b")).select("a", "b"))
-
-
 def _confirmed(pairs: DataFrame, classes: DataFrame, df: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     share = percent / 100
