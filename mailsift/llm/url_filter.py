@@ -133,15 +133,15 @@ def train(labelled: DataFrame) -> UrlModel | None:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic fit in which both outcomes weigh the same."""
+    """Slope and offset of a logistic fit in which both outcomes weigh the same, drawn slightly to 1 and 0."""
     w = n / np.where(y > 0, (n * y).sum(), (n * (1 - y)).sum())
-    a, b = 1.0, 0.0
-    for _ in range(50):
+    a, b, pull = 1.0, 0.0, 0.01
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(a * x + b, -30, 30)))
         g, h = w * (y - p), w * p * (1 - p)
-        hessian = np.array([[(h * x * x).sum() + 1e-3, (h * x).sum()], [(h * x).sum(), h.sum() + 1e-3]])
-        step = np.linalg.solve(hessian, [(g * x).sum() - 1e-3 * a, g.sum()])
-        a, b = a + np.clip(step[0], -20, 20), b + np.clip(step[1], -20, 20)
+        hessian = np.array([[(h * x * x).sum() + pull, (h * x).sum()], [(h * x).sum(), h.sum() + pull]])
+        step = np.linalg.solve(hessian, [(g * x).sum() - pull * (a - 1), g.sum() - pull * b])
+        a, b = a + np.clip(step[0], -0.5, 0.5), b + np.clip(step[1], -0.5, 0.5)
     return float(a), float(b)
 
 
