@@ -33,8 +33,35 @@ def _automaton(terms: tuple[str, ...]):
     return found
 
 
-def available() -> bool:
-    return ahocorasick is not None
+def first_found(text: Column, patterns: dict[int, str]) -> Column:
+    """The lowest number whose pattern occurs in ``text``; NULL if none does or the text is NULL.
+
+    An empty pattern occurs in every text.
+    """
+    lowest: dict[str, int] = {}
+    for i in sorted(patterns):
+        lowest.setdefault(patterns[i], i)
+    always = lowest.pop("", None)
+    key = tuple(sorted(lowest, key=lowest.get))
+    numbers = [lowest[k] for k in key]
+
+    @F.pandas_udf(T.IntegerType())
+    def find(texts: pd.Series) -> pd.Series:
+        automaton = _automaton(key) if key and ahocorasick is not None else None
+        out = []
+        for s in texts:
+            if s is None:
+                out.append(None)
+                continue
+            if automaton is not None:
+                at = min((i for _, i in automaton.iter(s)), default=None) if s else None
+            else:
+                at = next((i for i, k in enumerate(key) if k in s), None)
+            found = [n for n in (always, None if at is None else numbers[at]) if n is not None]
+            out.append(min(found) if found else None)
+        return pd.Series(out, dtype="Int32")
+
+    return find(text)
 
 
 def terms_found(text: Column, terms: list[str]) -> Column:

@@ -77,5 +77,9 @@ def decode_base64url_text(col: Column) -> Column:
 
 
 def bytes_to_text(col: Column) -> Column:
-    """Binary read as UTF-8 with invalid sequences dropped."""
-    return F.regexp_replace(F.make_valid_utf8(col.cast("string")), "�", "")
+    """Binary read as UTF-8 with invalid sequences dropped.
+
+    Replacement characters that the text itself holds stay; a code point that no text may hold stands in for them.
+    """
+    held = F.replace(col.cast("string"), F.lit("\ufffd"), F.lit("\ufdd0"))
+    return F.translate(F.regexp_replace(F.make_valid_utf8(held), "\ufffd", ""), "\ufdd0", "\ufffd")

@@ -37,7 +37,7 @@ REPLY_LOG_SCHEMA = ("batch_id BIGINT, attempt INT, requested_ids ARRAY<STRING>,
                     "reply STRING, replied_at TIMESTAMP")
 
 # A fenced block: three backticks, optional 'json' tag (any case), content, three backticks.
-FENCED = r"(?s)```(?:[jJ][sS][oO][nN])?\s*(.*?)\s*```"
+FENCED = r"(?s)```(?i:json)?\s*(.*?)\s*```"
 BRACES = r"(?s)(\{.*\})"
 BRACKETS = r"(?s)(\[.*\])"
 
@@ -125,7 +125,7 @@ def reply_is_usable_text(reply: str | None) -> bool:
 
 def _python_candidates(reply: str):
     import re
-    m = re.search(r"```(?:[jJ][sS][oO][nN])?\s*(.*?)\s*```", reply, re.S)
+    m = re.search(r"```(?i:json)?\s*(.*?)\s*```", reply, re.S)
     if m:
         yield m.group(1)
     spans = []
@@ -137,16 +137,22 @@ def _python_candidates(reply: str):
         yield min(spans)[1]
 
 
+def _whole_json(text: Column) -> Column:
+    """Variant of a text that is one JSON document and nothing else; the parser alone would ignore what follows it."""
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+
+
 def _parsed_reply(reply: Column) -> Column:
     """Variant of the reply's JSON: the first fenced block, else the widest brace/bracket span."""
-    fenced = F.when(reply.rlike(FENCED), F.try_parse_json(F.regexp_extract(reply, FENCED, 1)))
+    fenced = F.when(reply.rlike(FENCED), _whole_json(F.regexp_extract(reply, FENCED, 1)))
     brace = F.regexp_extract(reply, BRACES, 1)
     bracket = F.regexp_extract(reply, BRACKETS, 1)
     b_pos = F.when(brace != "", F.instr(reply, "{"))
     k_pos = F.when(bracket != "", F.instr(reply, "["))
     span = (F.when(b_pos.isNotNull() & (k_pos.isNull() | (b_pos < k_pos)), brace)
             .when(k_pos.isNotNull(), bracket))
-    return F.coalesce(fenced, F.try_parse_json(span))
+    return F.coalesce(fenced, _whole_json(span))
 
 
 def reply_results(replies: DataFrame) -> DataFrame:
@@ -173,7 +179,11 @@ def parse_label_replies(replies: DataFrame, categories: list[str] | None = None)
     obj = F.schema_of_variant(F.col("item")).startswith("OBJECT")
     tid = F.try_variant_get(F.col("item"), "$.threadId", "string")
     cat = F.try_variant_get(F.col("item"), "$.category", "string")
-    conf = F.try_variant_get(F.col("item"), "$.confidence", "double")
+    stated = F.try_variant_get(F.col("item"), "$.confidence", "variant")
+    kind = F.schema_of_variant(stated)
+    number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)") | (
+        (kind == "STRING") & F.try_variant_get(stated, "$", "string").rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"))
+    conf = F.when(number, F.try_variant_get(stated, "$", "double"))
     reason = F.try_variant_get(F.col("item"), "$.reason", "string")
     typed = items.select("batch_id", "attempt", "pos", "requested_ids", obj.alias("__obj"),
                          tid.alias("thread_id"), cat.alias("category"),
@@ -229,7 +239,7 @@ class RuleLabeler:
 
     @classmethod
     def from_table(cls, rules_df: DataFrame) -> "RuleLabeler":
-        rows = rules_df.orderBy("priority").select("field", "pattern", "category").limit(100_000).collect()
+        rows = rules_df.orderBy("priority").select("field", "pattern", "category").collect()
         return cls([(r["field"], r["pattern"], r["category"]) for r in rows])
 
     def __call__(self, request: str) -> tuple[int, str]:

@@ -19,31 +19,6 @@ MAX_RULES = 50_000
 
 REVIEW_CATEGORY = "Other/Review"
 
-# Above this many rules, patterns are found with one multi-pattern pass per
-# field instead of one substring test per rule.
-SEARCH_ABOVE = 64
-
-
-def _pattern_hits(df: DataFrame, rows: list, sender: str, body: str) -> DataFrame:
-    """Adds ``__sh`` and ``__bh``: the sender and body patterns found in each row."""
-    return df.withColumn("__sh", terms.terms_found(F.col(sender), sorted(
-        {r["pattern"] for r in rows if r["field"] == "sender"}))).withColumn(
-        "__bh", terms.terms_found(F.col(body), sorted({r["pattern"] for r in rows if r["field"] == "body"})))
-
-
-def _first_match_by_search(rows: list, sender_hits: Column, body_hits: Column) -> Column:
-    """First rule (in list order) whose pattern was found in its field, as (category, priority)."""
-    ordered = F.array(*[F.struct(F.lit(r["field"]).alias("field"), F.lit(r["pattern"]).alias("pattern"),
-                                 F.lit(r["category"]).alias("category"),
-                                 F.lit(r["priority"]).cast("int").alias("priority")) for r in rows])
-    matched = F.filter(ordered, lambda r: F.coalesce(
-        F.when(r["field"] == "sender", F.array_contains(sender_hits, r["pattern"]))
-        .when(r["field"] == "body", F.array_contains(body_hits, r["pattern"])), F.lit(False)))
-    first = F.try_element_at(matched, F.lit(1))
-    return F.when(first.isNotNull(), F.struct(first["category"].alias("category"),
-                                              first["priority"].alias("priority")))
-
-
 def collect_rules(rules: DataFrame, columns: list[str], order: list[str]) -> list:
     """Read a bounded rule table to the driver in priority order."""
     rows = rules.select(*columns).orderBy(*order).limit(MAX_RULES + 1).collect()
@@ -83,24 +58,24 @@ def sender_override(low: Column, hard_rules: list) -> tuple[Column, Column]:
     return hit, hit.isNotNull()
 
 
-def apply_hard_rules(scored: DataFrame, hard_rules: DataFrame) -> DataFrame:
+def apply_hard_rules(scored: DataFrame, hard_rules: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Override predictions with the first matching sender rule, with confidence 1.0.
 
-    ``scored`` holds ``thread_id``, ``sender``, ``category`` and ``confidence``.
+    ``scored`` holds ``thread_id``, ``sender``, ``category`` and ``confidence``; the columns in ``keep`` pass through.
     """
     rules = collect_rules(hard_rules, ["priority", "pattern", "category"], ["priority", "pattern"])
     cat, fired = sender_override(F.col("__low"), rules)
-    lowered = scored.select("thread_id", "sender", "category", "confidence",
+    lowered = scored.select("thread_id", "sender", "category", "confidence", *(keep or []),
                             F.lower(F.col("sender")).alias("__low"))
     return lowered.select(
         "thread_id", "sender",
         F.when(fired, cat).otherwise(F.col("category")).alias("category"),
         F.when(fired, F.lit(1.0)).otherwise(F.col("confidence").cast("double")).alias("confidence"),
-        fired.alias("rule_fired"),
+        fired.alias("rule_fired"), *(keep or []),
     )
 
 
-def guard_categories(overridden: DataFrame, guards: DataFrame) -> DataFrame:
+def guard_categories(overridden: DataFrame, guards: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Person categories predicted for someone else's mail go to review; confidence is kept.
 
     Only rows where no hard rule fired are checked.  A NULL sender contains
@@ -117,7 +92,7 @@ def guard_categories(overridden: DataFrame, guards: DataFrame) -> DataFrame:
     return overridden.select(
         "thread_id", "sender",
         F.when(redirect, F.lit(REVIEW_CATEGORY)).otherwise(F.col("category")).alias("category"),
-        "confidence", "rule_fired")
+        "confidence", "rule_fired", *(keep or []))
 
 
 def classify_by_rules(emails: DataFrame, rules: DataFrame, text_col: str = "full_text") -> DataFrame:
@@ -127,25 +102,11 @@ def classify_by_rules(emails: DataFrame, rules: DataFrame, text_col: str = "full
     match nothing; no match gives NULL category and priority.
     """
     rows = collect_rules(rules, ["priority", "field", "pattern", "category"], ["priority", "field", "pattern"])
-    # Lower-case each field once; every rule then reads the projected column.
-    lowered = emails.select("thread_id", F.lower(F.col("sender")).alias("__s"),
-                            F.lower(F.col(text_col)).alias("__b"))
-    sender, body = F.col("__s"), F.col("__b")
-
-    def test(r) -> Column:
-        target = sender if r["field"] == "sender" else body if r["field"] == "body" else None
-        if target is None:
-            return F.lit(False)
-        return F.coalesce(target.contains(F.lit(r["pattern"])), F.lit(False))
-
-    if len(rows) > SEARCH_ABOVE and terms.available():
-        lowered = _pattern_hits(lowered, rows, "__s", "__b")
-        hit = _first_match_by_search(rows, F.col("__sh"), F.col("__bh"))
-    else:
-        hit = _first_match(rows, test, lambda r: F.struct(F.lit(r["category"]).alias("category"),
-                                                           F.lit(r["priority"]).cast("int").alias("priority")))
-    if hit is None:
-        category, priority = F.lit(None).cast("string"), F.lit(None).cast("int")
-    else:
-        category, priority = hit["category"], hit["priority"]
-    return lowered.select("thread_id", category.alias("category"), priority.alias("priority"))
+    fields = {"sender": F.lower(F.col("sender")), "body": F.lower(F.col(text_col))}
+    first = [terms.first_found(text, {i: r["pattern"] for i, r in enumerate(rows) if r["field"] == field})
+             for field, text in fields.items()]
+    found = emails.select("thread_id", F.least(*first).alias("__rule"))
+    listed = F.array(*[F.struct(F.lit(r["category"]).alias("category"), F.lit(r["priority"]).cast("int").alias("priority"))
+                       for r in rows]).cast("array<struct<category:string,priority:int>>")
+    hit = F.get(listed, F.col("__rule"))
+    return found.select("thread_id", hit["category"].alias("category"), hit["priority"].alias("priority"))

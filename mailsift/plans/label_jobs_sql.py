@@ -26,8 +26,8 @@ _USABLE = """
 log AS (SELECT DISTINCT ON (batch_id, attempt) * FROM label_replies ORDER BY batch_id, attempt),
 ok AS (SELECT * FROM log WHERE status = 200 AND reply IS NOT NULL),
 c AS (
-  SELECT *, regexp_matches(reply, '(?s)```(?:[jJ][sS][oO][nN])?\\s*(.*?)\\s*```') AS has_fence,
-         regexp_extract(reply, '(?s)```(?:[jJ][sS][oO][nN])?\\s*(.*?)\\s*```', 1) AS fenced,
+  SELECT *, regexp_matches(reply, '(?s)```(?i:json)?\\s*(.*?)\\s*```') AS has_fence,
+         regexp_extract(reply, '(?s)```(?i:json)?\\s*(.*?)\\s*```', 1) AS fenced,
          regexp_extract(reply, '(?s)(\\{.*\\})', 1) AS brace,
          regexp_extract(reply, '(?s)(\\[.*\\])', 1) AS bracket
   FROM ok),

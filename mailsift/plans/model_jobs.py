@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 
 from mailsift.operators import features, merge, model, rules, selection
 from mailsift.plans.rule_jobs import model_predictions
-from mailsift.plans.workspace import DEFAULT_NOW, Workspace, dataset_key, model_dir, ts_literal
-from mailsift.session import path_exists, shared_root
-from mailsift.sources.tables import emails_table, read_table
+from mailsift.plans.workspace import DEFAULT_NOW, Workspace, model_dir, ts_literal
+from mailsift.session import path_exists
+from mailsift.sources.tables import EMAIL_COLUMNS, emails_table, read_table
 
 
 def _labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.training_set(emails_table(spark, tables_dir))
 
 
-def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word tokens of every stored email, stop words removed."""
-    return features.tokenize(emails_table(spark, tables_dir))
+def tokenize(spark: SparkSession, tables_dir: str, stop_words: list[str] | None = None) -> DataFrame:
+    """Word tokens of every stored email, stop words removed (the built-in list by default)."""
+    return features.tokenize(emails_table(spark, tables_dir), stop_words)
 
 
 def ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def vocabulary(spark: SparkSession, tables_dir: str, size: int = model.VOCABULAR
 
 def tfidf(spark: SparkSession, tables_dir: str, size: int = model.VOCABULARY_SIZE) -> DataFrame:
     """Normalised TF-IDF weights of every labelled email over the vocabulary."""
-    counts = _training_counts(spark, tables_dir).persist()
+    counts = Workspace(spark, "tfidf").publish("term_counts", _training_counts(spark, tables_dir))
     n_docs = _labeled(spark, tables_dir).count()
     vocab = features.vocabulary(counts, size)
     return features.tfidf(counts, vocab, n_docs)
@@ -57,31 +57,22 @@ def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.class_weights(_labeled(spark, tables_dir))
 
 
-def _model_path(spark: SparkSession, tables_dir: str) -> str:
-    return model_dir(spark, dataset_key(tables_dir, "emails"))
+def fit_and_save(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """Train on the current labels and save the model in place of the one before."""
+    path = model_dir(spark)
+    model.save_model(model.train_classifier(_labeled(spark, tables_dir)), path)
+    return model.load_model(path)
 
 
-def fit_and_save(spark: SparkSession, tables_dir: str, path: str | None = None) -> tuple[PipelineModel, str]:
-    """Train on the current labels and save the model (overwriting)."""
-    path = path or _model_path(spark, tables_dir)
-    fitted = model.train_classifier(_labeled(spark, tables_dir))
-    model.save_model(fitted, path)
-    return model.load_model(path), path
-
-
-def saved_model(spark: SparkSession, tables_dir: str, train_if_missing: bool = True) -> PipelineModel | None:
-    """The model trained on these tables, trained and saved first when none exists yet."""
-    path = _model_path(spark, tables_dir)
-    if path_exists(spark, path + "/metadata"):
-        return model.load_model(path)
-    if not train_if_missing:
-        return None
-    return fit_and_save(spark, tables_dir, path)[0]
+def saved_model(spark: SparkSession) -> PipelineModel | None:
+    """The model that ``train_classifier`` or ``retrain_and_rescore`` saved last; None before that."""
+    path = model_dir(spark)
+    return model.load_model(path) if path_exists(spark, path + "/metadata") else None
 
 
 def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save the classifier; returns the classes it knows with their row counts."""
-    fitted, _ = fit_and_save(spark, tables_dir)
+    fitted = fit_and_save(spark, tables_dir)
     labeled = _labeled(spark, tables_dir)
     known = spark.createDataFrame([(c,) for c in model.model_labels(fitted)], "category STRING")
     return (model.encode_labels(labeled).join(model.class_weights(labeled), "category")
@@ -91,12 +82,12 @@ def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 SCORES_SCHEMA = "thread_id STRING, category STRING, confidence DOUBLE"
 
 
-def score_emails(spark: SparkSession, tables_dir: str, train_if_missing: bool = True) -> DataFrame:
+def score_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most probable category and its probability for every email without a manual label.
 
-    With no saved model (and ``train_if_missing`` off) there is nothing to score: no rows.
+    Without a saved model there are no rows.
     """
-    m = saved_model(spark, tables_dir, train_if_missing)
+    m = saved_model(spark)
     if m is None:
         return spark.createDataFrame([], SCORES_SCHEMA)
     rows = selection.select_for_scoring(emails_table(spark, tables_dir)).select("thread_id", "full_text")
@@ -104,13 +95,16 @@ def score_emails(spark: SparkSession, tables_dir: str, train_if_missing: bool =
 
 
 def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Importance of every vocabulary term in the trained forest."""
-    return model.feature_importances(saved_model(spark, tables_dir), spark)
+    """Importance of every vocabulary term in the saved forest; no rows without one."""
+    m = saved_model(spark)
+    return spark.createDataFrame([], "term STRING, importance DOUBLE") if m is None else model.feature_importances(m, spark)
 
 
 def probe_sender(spark: SparkSession, tables_dir: str, pattern: str = "newsdesk", n: int = 1) -> DataFrame:
-    """Raw model prediction for the first stored emails of a sender, before any override."""
-    m = saved_model(spark, tables_dir)
+    """Raw model prediction for the first stored emails of a sender, before any override; no rows without a saved model."""
+    m = saved_model(spark)
+    if m is None:
+        return spark.createDataFrame([], "thread_id STRING, sender STRING, category STRING, confidence DOUBLE")
     e = emails_table(spark, tables_dir)
     picked = (e.where(F.lower("sender").contains(pattern.lower()))
               .select("thread_id", "sender", "full_text").orderBy("thread_id").limit(n))
@@ -146,35 +140,35 @@ def apply_model_scores(spark: SparkSession, tables_dir: str, now: datetime = DEF
 
 def predict_into(emails: DataFrame, m: PipelineModel | None, hard_rules: DataFrame,
                  guards: DataFrame, now) -> DataFrame:
-    """Score rows without a manual label, override, and store; no model changes nothing."""
+    """Score rows without a manual label, override, and store; no model changes nothing.
+
+    Each row is scored where it lies and carries its other columns along, so the table is neither joined nor shuffled.
+    """
     if m is None:
         return emails
-    rows = selection.select_for_scoring(emails)
-    preds = model.score(m, rows)
-    # Score once: the merge measures, joins and publishes from the checkpoint.
-    shared_root(emails.sparkSession)
-    final = overridden_scores(preds, hard_rules, guards).checkpoint()
-    return store_scores(emails, final, now)
-
-
-def predict_all(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW,
-                train_if_missing: bool = True) -> DataFrame:
+    open_rows = emails.where(F.col("manual_category").isNull()).select(
+        "thread_id", "sender", "full_text", F.struct(*EMAIL_COLUMNS).alias("__row"))
+    scored = rules.apply_hard_rules(model.score(m, open_rows), hard_rules, keep=["__row"])
+    final = rules.guard_categories(scored, guards, keep=["__row"])
+    changed = ~(F.col("category").eqNullSafe(F.col("__row.ai_category")) & F.col("confidence").eqNullSafe(F.col("__row.ai_confidence")))
+    new = {"ai_category": F.col("category"), "ai_confidence": F.col("confidence"),
+           "updated_at": F.when(changed, now).otherwise(F.col("__row.updated_at"))}
+    stored = final.select(*[new.get(c, F.col(f"__row.{c}")).alias(c) for c in EMAIL_COLUMNS])
+    return emails.where(F.col("manual_category").isNotNull()).select(*EMAIL_COLUMNS).unionByName(stored)
+
+
+def predict_all(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Score, override and store predictions for all mail without a manual label.
 
-    With no saved model (and ``train_if_missing`` off) the table is published unchanged.
+    Without a saved model the table is published unchanged.
     """
-    m = saved_model(spark, tables_dir, train_if_missing)
-    out = predict_into(emails_table(spark, tables_dir), m, read_table(spark, tables_dir, "hard_rules"),
+    out = predict_into(emails_table(spark, tables_dir), saved_model(spark), read_table(spark, tables_dir, "hard_rules"),
                        read_table(spark, tables_dir, "guards"), ts_literal(now))
     return Workspace(spark, "predict_all").publish("emails", out)
 
 
 def retrain_and_rescore(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """Retrain on current labels, then rescore everything without a manual label."""
-    ws = Workspace(spark, "retrain_and_rescore")
-    fitted = model.train_classifier(_labeled(spark, tables_dir))
-    model.save_model(fitted, ws.path("model"))
-    m = model.load_model(ws.path("model"))
-    out = predict_into(emails_table(spark, tables_dir), m, read_table(spark, tables_dir, "hard_rules"),
+    """Retrain on current labels, save the model for all scoring jobs, and rescore everything without a manual label."""
+    out = predict_into(emails_table(spark, tables_dir), fit_and_save(spark, tables_dir), read_table(spark, tables_dir, "hard_rules"),
                        read_table(spark, tables_dir, "guards"), ts_literal(now))
-    return ws.publish("emails", out)
+    return Workspace(spark, "retrain_and_rescore").publish("emails", out)

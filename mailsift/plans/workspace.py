@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.session import local_path, new_run_dir, shared_root
+from mailsift.session import new_run_dir, shared_root
 from mailsift.sources.store import SnapshotTable
-from mailsift.sources.tables import table_path
 
 # Default as-of time of a job run.  Jobs take ``now`` as a parameter so a rerun
 # writes the same values; this is the value used when the caller gives none.
@@ -58,17 +55,6 @@ class Workspace:
         return "/".join([self.root, *parts])
 
 
-def dataset_key(tables_dir: str, *names: str) -> str:
-    """A key that changes when any of the named input tables changes (for model reuse)."""
-    h = hashlib.sha1(tables_dir.encode())
-    for n in names:
-        p = local_path(table_path(tables_dir, n))
-        h.update(n.encode())
-        if p is not None and os.path.exists(p):
-            st = os.stat(p)
-            h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
-    return h.hexdigest()[:16]
-
-
-def model_dir(spark: SparkSession, key: str) -> str:
-    return f"{shared_root(spark)}/models/{key}"
+def model_dir(spark: SparkSession) -> str:
+    """Where the current classifier is saved: one place, whatever happens to the tables."""
+    return f"{shared_root(spark)}/models/mail-classifier"

@@ -66,24 +66,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """Filesystem path for ``file:`` or plain paths, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def hadoop_path(spark: SparkSession, path: str):
+    """The filesystem of ``path`` and the path on it, as Spark itself resolves it (``fs.defaultFS`` included)."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any Hadoop-supported filesystem."""
-    lp = local_path(path)
-    if lp is not None:
-        return os.path.exists(lp)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether ``path`` exists on its own filesystem."""
+    fs, found = hadoop_path(spark, path)
+    return fs.exists(found)
 
 
 _SHIPPED: set[int] = set()
@@ -101,9 +93,8 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(pkg_dir)
-    root = local_path(shared_root(spark))
-    folder = os.path.join(root, "pkg") if root is not None else tempfile.mkdtemp(prefix="mailsift-pkg-")
-    os.makedirs(folder, exist_ok=True)
+    # Only this process reads the archive: Spark sends it to the executors.
+    folder = tempfile.mkdtemp(prefix="mailsift-pkg-")
     target = os.path.join(folder, f"mailsift-{uuid.uuid4().hex[:8]}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, dirnames, filenames in os.walk(pkg_dir):

@@ -8,9 +8,11 @@ truncating, parsing dates, joining against the store) is Spark expressions.
 
 from __future__ import annotations
 
+import base64
 import codecs
 import email
-import email.header
+import quopri
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -36,37 +38,41 @@ def _known_charset(name: str) -> bool:
         return False
 
 
-def decode_encoded_words(value) -> str | None:
+_ENCODED_WORD = re.compile(r"=\?([^?\s*]+)(?:\*[^?\s]*)?\?([bBqQ])\?([^?\s]*)\?=")
+_BETWEEN_WORDS = re.compile(r"(?<=\?=)\s+(?==\?[^?\s]+\?[bBqQ]\?[^?\s]*\?=)")
+
+
+def decode_encoded_words(value: str | None) -> str | None:
     """RFC 2047 decoding of one header value.
 
-    Each encoded word is decoded in its own charset with undecodable bytes
-    dropped; text outside encoded words is read as UTF-8.  When a word names a
-    charset Python does not know, the raw value is returned unchanged.
+    Each encoded word is decoded in its own charset with undecodable bytes dropped, white space between neighbouring
+    words goes and all other text stays.  When a word names a charset Python does not know, the value is returned
+    unchanged.
     """
-    if value is None:
-        return None
-    raw = str(value)
-    try:
-        chunks = email.header.decode_header(value)
-    except Exception:
-        return raw
-    out = []
-    for chunk, charset in chunks:
-        if isinstance(chunk, str):
-            out.append(chunk)
-            continue
-        cs = charset or "utf-8"
-        if not _known_charset(cs):
-            return raw
-        out.append(chunk.decode(cs, "ignore"))
-    return "".join(out)
+    if value is None or not all(_known_charset(m[1]) for m in _ENCODED_WORD.finditer(value)):
+        return value
+
+    def decoded(word: re.Match) -> str:
+        charset, kind, data = word[1], word[2].lower(), word[3].encode("utf-8")
+        if kind == "q":
+            raw = quopri.decodestring(data, header=True)
+        else:
+            data = data.rstrip(b"=")
+            try:
+                raw = base64.b64decode(data + b"=" * (-len(data) % 4))
+            except ValueError:
+                return word[0]
+        return raw.decode(charset, "ignore")
+
+    return _ENCODED_WORD.sub(decoded, _BETWEEN_WORDS.sub("", value))
 
 
-def _header(msg, name: str):
-    # First occurrence, any case of the name; compat32 may return a Header
-    # object for raw 8-bit values, which str() renders.
-    value = msg.get(name)
-    return value
+def _header(msg, name: str) -> str | None:
+    """First occurrence of a header, in any case; its bytes are read as UTF-8 and invalid ones dropped."""
+    for key, value in msg.raw_items():
+        if key.lower() == name.lower():
+            return str(value).encode("utf-8", "surrogateescape").decode("utf-8", "ignore")
+    return None
 
 
 def _as_text(part) -> str | None:
@@ -116,10 +122,10 @@ def parse_message(raw: bytes | None) -> dict:
         sender = _header(msg, "From")
         date = _header(msg, "Date")
         return {
-            "message_id": None if mid is None else str(mid),
+            "message_id": mid,
             "subject": decode_encoded_words(subject),
             "sender": decode_encoded_words(sender),
-            "date_header": None if date is None else str(date),
+            "date_header": date,
             "text_body": text_body,
             "html_body": html_body,
             "error": None if mid is not None else "no_message_id",

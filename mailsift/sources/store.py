@@ -9,38 +9,22 @@ half-written job is never seen and a rerun simply writes the version again.
 
 from __future__ import annotations
 
-import glob
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsift.session import local_path
+from mailsift.session import hadoop_path, path_exists
 
 _VERSION_DIR = re.compile(r"^v=(\d+)$")
 
 
 def _list_dirs(spark: SparkSession, root: str) -> list[str]:
-    lp = local_path(root)
-    if lp is not None:
-        if not os.path.isdir(lp):
-            return []
-        return [d for d in os.listdir(lp) if os.path.isdir(os.path.join(lp, d))]
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    fs, path = hadoop_path(spark, root)
+    return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()] if fs.exists(path) else []
 
 
 def _is_complete(spark: SparkSession, path: str) -> bool:
-    lp = local_path(path)
-    if lp is not None:
-        return bool(glob.glob(os.path.join(lp, "_SUCCESS")))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    return path_exists(spark, path + "/_SUCCESS")
 
 
 class SnapshotTable:

@@ -8,11 +8,9 @@ scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from mailsift.session import local_path, ship_package
+from mailsift.session import hadoop_path, ship_package
 
 # Columns of the stored email table, in table order.
 EMAIL_COLUMNS = [
@@ -61,7 +59,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema=None,
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    lp = local_path(path)
-    if lp is not None and os.path.isfile(lp):
+    fs, found = hadoop_path(spark, path)
+    if fs.getFileStatus(found).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)

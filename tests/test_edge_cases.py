@@ -223,16 +223,78 @@ def test_enrich_refills_only_refetchable_short_rows(spark):
     assert out["<a@b>"]["full_text"] == "" and out["ABCDEF0123456789"]["full_text"] is None
 
 
-def test_rule_search_path_equals_case_chain(spark, sf001, monkeypatch):
+def test_rule_search_path_equals_case_chain(spark, sf001):
     import os
     emails = spark.read.parquet(os.path.join(sf001, "emails.parquet")).select("thread_id", "sender", "full_text")
     terms = [r["term"] for r in spark.read.parquet(os.path.join(sf001, "term_weights.parquet"))
              .orderBy(F.desc("importance"), "term").limit(150).collect()]
     rows = [(i + 1, "body" if i % 3 else "sender", t, f"C{i % 7}") for i, t in enumerate(terms)]
     rule_df = spark.createDataFrame(rows, "priority INT, field STRING, pattern STRING, category STRING")
-    monkeypatch.setattr(rules, "SEARCH_ABOVE", 10_000)
-    chain = sorted(map(tuple, rules.classify_by_rules(emails, rule_df).collect()), key=repr)
-    monkeypatch.setattr(rules, "SEARCH_ABOVE", 0)
-    search = sorted(map(tuple, rules.classify_by_rules(emails, rule_df).collect()), key=repr)
-    assert search == chain
-    assert any(r[1] is not None for r in chain)
+    for n in (10, 100, len(rows)):
+        found = {r["thread_id"]: r["priority"] for r in rules.classify_by_rules(emails, rule_df.where(F.col("priority") <= n)).collect()}
+        for e in emails.collect():
+            texts = {"sender": e["sender"], "body": e["full_text"]}
+            first = next((i for i, field, pattern, _ in rows[:n] if texts[field] is not None and pattern in texts[field].lower()), None)
+            assert found[e["thread_id"]] == first
+
+
+def test_empty_patterns_match_every_text_in_lists_of_any_length(spark):
+    emails = spark.createDataFrame([("a", "x@example.com", "hello"), ("b", None, None)], "thread_id STRING, sender STRING, full_text STRING")
+    for n in (1, 100):
+        listed = [(i, "body", f"no such text {i}", "C") for i in range(n)] + [(n, "body", "", "Any")]
+        table = spark.createDataFrame(listed, "priority INT, field STRING, pattern STRING, category STRING")
+        assert {r["thread_id"]: r["category"] for r in rules.classify_by_rules(emails, table).collect()} == {"a": "Any", "b": None}
+
+
+def test_header_values():
+    # Made-up headers: raw UTF-8, Latin-1, encoded, mixed, folded, unknown charset.
+    from mailsift.sources.mbox import parse_message
+
+    def subject(raw: bytes) -> str | None:
+        return parse_message(b"From x\nMessage-ID: <1@x>\nSUBJECT: " + raw + b"\nSubject: second\n\nbody").get("subject")
+
+    assert subject("Naïve שלום".encode()) == "Naïve שלום"
+    assert subject(b"caf\xe9 time") == "caf time"
+    assert subject("=?utf-8?B?w7xiZXI=?= naïve =?iso-8859-1?Q?caf=E9_x?=".encode()) == "über naïve café x"
+    assert subject(b"=?utf-8?Q?a?=\n =?utf-8?Q?b?= c") == "ab c"
+    assert subject(b"=?no-such-charset?Q?a?= b") == "=?no-such-charset?Q?a?= b"
+
+
+def test_impossible_seconds_and_replacement_characters(spark):
+    from mailsift.functions.dates import parse_rfc2822_wallclock
+    from mailsift.functions.text import bytes_to_text
+    rows = [("Mon, 2 Jan 2023 10:00:59 +0200",), ("Mon, 2 Jan 2023 10:00:60 +0200",), ("31 Feb 2023 10:00:00 GMT",)]
+    dates = [str(r[0]) for r in spark.createDataFrame(rows, "d STRING").select(parse_rfc2822_wallclock(F.col("d"))).collect()]
+    assert dates == ["2023-01-02 10:00:59", "None", "None"]
+    raw = spark.createDataFrame([(bytearray("a\ufffdb".encode() + b"\xff\xfec"),)], "b BINARY")
+    assert raw.select(bytes_to_text(F.col("b"))).first()[0] == "a\ufffdbc"
+
+
+def test_confidence_must_be_a_number_and_json_must_end(spark):
+    import json
+
+    from mailsift.operators import labeling
+    category = labeling.OFFERED_CATEGORIES[0]
+
+    def reply(confidence) -> str:
+        return json.dumps({"results": [{"threadId": "t", "category": category, "confidence": confidence}]})
+
+    # Made-up replies of a labelling model.
+    replies = [reply(0.5), reply("0.25"), reply(True), reply("0.5d"), reply(1), reply(None), reply(0.5) + " Hope {this} helps", "Sure: " + reply(0.75) + " Bye"]
+    log = spark.createDataFrame([(i, 1, ["t"], 200, r) for i, r in enumerate(replies)], "batch_id LONG, attempt INT, requested_ids ARRAY<STRING>, status INT, reply STRING")
+    assert {r["batch_id"]: r["confidence"] for r in labeling.parse_label_replies(log).collect()} == {0: 0.5, 1: 0.25, 4: 1.0, 7: 0.75}
+
+
+def test_snapshots_on_another_default_filesystem(spark, tmp_path):
+    from mailsift.sources.store import SnapshotTable
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.viewfs.mounttable.shared.link./data", f"file://{tmp_path}")
+    conf.set("fs.defaultFS", "viewfs://shared/")
+    try:
+        table = SnapshotTable(spark, "/data/emails")
+        table.write(spark.range(3))
+        second = table.write(table.read().union(spark.range(1)))
+        assert table.versions() == [0, 1] and table.read(0).count() == 3 and second.count() == 4
+    finally:
+        conf.set("fs.defaultFS", before)
