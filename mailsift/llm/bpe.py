@@ -14,8 +14,10 @@ from collections.abc import Callable
 from functools import lru_cache
 
 _CUT = re.compile(r" (?=\S)")
+_LONGER_SPACE = re.compile(r" (?:\s|\Z)")
 
 
+@lru_cache(maxsize=2)
 def _load(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -25,6 +27,7 @@ def _load(path: str):
     return tokenizer
 
 
+@lru_cache(maxsize=2)
 def cuts_at_spaces(path: str) -> bool:
     """Whether the file describes a byte-level BPE that may be cut at spaces."""
     with open(path, encoding="utf-8") as f:
@@ -46,10 +49,11 @@ def frequent_words(path: str) -> list[str]:
     return sorted({t[1:] for t in texts if len(t) > 1 and t[0] == " " and not re.search(r"\s|�", t[1:])})
 
 
-# Visible characters whose classes are the same in every Unicode version; both encoders below split them alike.
-_SETTLED = re.compile(r"[!-~\u00a1-\u024f]+")
+# Characters whose classes are the same in every Unicode version; both encoders below split them alike.
+_SETTLED = re.compile(r"[\t\n\r -~\u00a1-\u024f]+")
 
 
+@lru_cache(maxsize=2)
 def _rank_encoder(path: str) -> Callable[[str], list[int]] | None:
     """A faster encoder for short strings, if the file's merges are made in the order of their ids."""
     import tiktoken
@@ -84,12 +88,12 @@ class _Words(dict):
 
 
 class WordCache:
-    """Encodes texts word by word; ``value`` turns the ids of a word into what callers add up.
+    """Encodes the texts of one task word by word; ``value`` turns the ids of a word into what callers add up.
 
     Frequent words come early and stay; of the rare rest up to ``room`` words are kept, so memory is bounded.
     """
 
-    def __init__(self, path: str, value: Callable[[list[int]], object], room: int = 500_000):
+    def __init__(self, path: str, value: Callable[[list[int]], object], room: int = 400_000):
         self.tokenizer, self.value = _load(path), value
         self.whole = not cuts_at_spaces(path)
         self.by_rank = None if self.whole else _rank_encoder(path)
@@ -109,11 +113,5 @@ class WordCache:
         """The values of a text's words, in order."""
         if self.whole or any(s in text for s in self.special):
             return [self.encode(text)]
-        head, *words = _CUT.split(text)
+        head, *words = _CUT.split(text) if _LONGER_SPACE.search(text) else text.split(" ")
         return [self.encode(head), *map(self.words.__getitem__, words)]
-
-
-@lru_cache(maxsize=2)
-def word_cache(path: str, value: Callable[[list[int]], object]) -> WordCache:
-    """One cache for all tasks of a Python worker."""
-    return WordCache(path, value)

@@ -105,7 +105,7 @@ def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], width: in
     return LanguageModel(languages, table, temperature, min(0.5, float(best[int((1 - kept) * len(best))])))
 
 
-def train(df: DataFrame, usable: Column, rows: int = 4_000, text: str = "text", lang: str = "lang",
+def train(df: DataFrame, usable: Column, rows: int = 2_000, text: str = "text", lang: str = "lang",
           key: str = "doc_id") -> LanguageModel | None:
     """Fit on about ``rows`` labelled rows, spread evenly by a hash of their key, as ``usable`` allows.
 

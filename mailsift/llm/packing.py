@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mailsift.llm.bpe import word_cache
+from mailsift.llm.bpe import WordCache
 from mailsift.llm.frames import append_columns, column, written
 from mailsift.session import ship_package
 
@@ -61,7 +61,7 @@ def cut_into_pieces(df: DataFrame, tokenizer: str, capacity: int, end_id: int =
     last = _ids([end_id])
 
     def make():
-        cache = word_cache(tokenizer, _ids)
+        cache = WordCache(tokenizer, _ids)
 
         def pieces(texts):
             starts, sums = [], []
