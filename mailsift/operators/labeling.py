@@ -214,6 +214,29 @@ def labeler_outcomes(replies: DataFrame) -> DataFrame:
              .alias("outcome"), "last_status")
 
 
+def teach_outcomes(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per labelling run: requests sent, batches labelled and lost, judgements accepted and rejected.
+
+    Judgements are the items of each labelled batch's first usable reply.  A run without any reply has zeros, and replies
+    to batches that no run asked for are ignored.
+    """
+    outcomes = labeler_outcomes(replies).select("batch_id", "used_attempt")
+    used = (reply_results(replies).select("batch_id", "attempt", F.size("results").alias("items"))
+            .join(outcomes.select("batch_id", F.col("used_attempt").alias("attempt")), ["batch_id", "attempt"]))
+    accepted = parse_label_replies(replies).groupBy("batch_id", "attempt").agg(F.count("*").alias("accepted"))
+    judged = used.join(accepted, ["batch_id", "attempt"], "left").select("batch_id", "items", F.coalesce("accepted", F.lit(0)).alias("accepted"))
+    sent = requests.select("run_id", "batch_id").join(outcomes.withColumn("sent", F.lit(1)), "batch_id", "left").join(judged, "batch_id", "left")
+
+    def total(value) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    labelled = F.when(F.col("used_attempt").isNotNull(), 1)
+    return sent.groupBy("run_id").agg(
+        total("sent").alias("requests_sent"), total(labelled).alias("batches_labelled"),
+        total(F.when(F.col("used_attempt").isNull(), F.col("sent"))).alias("batches_lost"),
+        total("accepted").alias("judgements_accepted"), total(F.col("items") - F.col("accepted")).alias("judgements_rejected"))
+
+
 def accepted_predictions(replies: DataFrame) -> DataFrame:
     """Judgements from each batch's used attempt; for an id in several batches the highest batch wins."""
     used = labeler_outcomes(replies).where(F.col("used_attempt").isNotNull()) \

@@ -57,3 +57,8 @@ def teach(spark: SparkSession, tables_dir: str, labeler=None, target: int = 2000
     replies = ws.read_log("label_replies")
     preds = labeling.accepted_predictions(replies)
     return ws.publish("emails", merge.merge_predictions(emails, preds, ts_literal(now)))
+
+
+def teach_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each labelling run sent, got back and could use."""
+    return labeling.teach_outcomes(read_table(spark, tables_dir, "teach_requests"), read_table(spark, tables_dir, "label_replies"))

@@ -82,3 +82,21 @@ def test_labeler_outcomes(spark, sf001):
         assert row["used_attempt"] == used
         assert row["outcome"] == ("labelled" if used is not None else "lost")
         assert row["last_status"] == attempts[max(attempts)]
+
+
+def test_teach_outcomes(spark):
+    import json
+
+    from mailsift.operators import labeling
+    category = labeling.OFFERED_CATEGORIES[0]
+
+    def reply(*ids: str) -> str:
+        return json.dumps({"results": [{"threadId": i, "category": category, "confidence": 0.5} for i in ids]})
+
+    # Made-up replies: batch 1 labelled on its second attempt, 2 lost, 3 never sent, 9 asked by no run.
+    log = [(1, 1, ["a", "b"], 200, "sorry"), (1, 2, ["a", "b"], 200, reply("a", "a", "zz")), (1, 2, ["a", "b"], 200, reply("a", "a", "zz")),
+           (2, 1, ["c"], 500, None), (9, 1, ["d"], 200, reply("d"))]
+    replies = spark.createDataFrame(log, "batch_id LONG, attempt INT, requested_ids ARRAY<STRING>, status INT, reply STRING")
+    requests = spark.createDataFrame([(1, 7), (2, 7), (3, 8)], "batch_id LONG, run_id LONG")
+    rows = sorted(map(tuple, labeling.teach_outcomes(requests, replies).collect()))
+    assert rows == [(7, 2, 1, 1, 1, 2), (8, 0, 0, 0, 0, 0)]
