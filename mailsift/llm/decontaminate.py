@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailsift.llm.frames import column, without, written
+from mailsift.llm.frames import column, small_batches, without, written
 from mailsift.session import ship_package
 
 # A word is a run of ASCII letters and digits and of all characters beyond ASCII, with A-Z lower-cased.
@@ -166,7 +166,7 @@ def _search(rows: DataFrame, shared) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, spans, items = [], [], []
             texts, _, old_spans, old_items = (c.to_pylist() for c in batch.columns[-4:])
             for text, spans_before, items_before in zip(texts, old_spans, old_items, strict=True):
@@ -219,7 +219,7 @@ def decontaminate(df: DataFrame, benchmark: DataFrame, text: str = "text", item:
         shared = spark.sparkContext.broadcast(ItemAutomaton(block, window))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 texts = batch.column(at).to_pylist()
                 stays = [True] * len(texts)
                 for i, body in enumerate(texts):

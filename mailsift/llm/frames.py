@@ -14,6 +14,14 @@ from mailsift.session import new_run_dir, ship_package
 _ARROW = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(),
           "array<bigint>": pa.list_(pa.int64())}
 _INPUT = "__text_in"
+_ROWS = 1_000   # rows whose Python objects a worker holds at a time
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices, so that a worker's memory follows a few texts and not Spark's batch size."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(at, _ROWS)
 
 
 def without(df: DataFrame, names: list[str]) -> list[str]:
@@ -46,7 +54,7 @@ def append_columns(df: DataFrame, text: str, fields: dict[str, str],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
+        for batch in small_batches(batches):
             made = compute(batch.column(batch.num_columns - 1).to_pylist())
             arrays = batch.columns[:-1] + [pa.array(v, type=k) for v, k in zip(made, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, names=names)

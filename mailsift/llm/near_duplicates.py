@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.components import connected_components
-from mailsift.llm.frames import append_columns, column, written
+from mailsift.llm.frames import append_columns, column, small_batches, written
 
 RETAINED = 40   # values a sketch keeps
 RUN = 3         # neighbouring values that form one inverted list
@@ -117,7 +117,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, df: DataFrame, width: int,
     texts = df.select(column(key).alias("doc_id"), column(text).cast("string").alias("text")).join(needed, "doc_id", "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             made = pa.array([_signed(shingles(t, width)) for t in batch.column(1).to_pylist()], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), made], names=["id", "set"])
 

@@ -56,7 +56,8 @@ def cut_into_pieces(df: DataFrame, tokenizer: str, capacity: int, end_id: int =
     """Tokenise every document, close it with ``end_id`` and cut what is longer than a sequence.
 
     One row per piece: ``piece`` counts from 0, ``start`` is the number of the document's ids before it,
-    ``ids_crc32`` the checksum of its ids.  All pieces of a cut document are full but the first.
+    ``ids_crc32`` the checksum of its ids.  All pieces of a cut document are full but the first.  The pieces are
+    written down, so the workers that hold a tokenizer are done before others start to pack.
     """
     last = _ids([end_id])
 
@@ -76,31 +77,45 @@ def cut_into_pieces(df: DataFrame, tokenizer: str, capacity: int, end_id: int =
 
     cut = append_columns(df.select(column(id_column).alias("doc_id"), column(text).alias("text")), "text",
                          {"cuts": "array<bigint>", "sums": "array<bigint>"}, make, keep_text=False)
-    return (cut.select("doc_id", "cuts", F.posexplode("sums").alias("piece", "ids_crc32"))
-            .select("doc_id", "piece", F.get("cuts", F.col("piece")).alias("start"),
-                    (F.get("cuts", F.col("piece") + 1) - F.get("cuts", F.col("piece"))).alias("length"), "ids_crc32"))
-
-
-def _pack_tasks(items: DataFrame, capacity: int, level: int) -> DataFrame:
+    pieces = (cut.select("doc_id", "cuts", F.posexplode("sums").alias("piece", "ids_crc32"))
+              .select("doc_id", "piece", F.get("cuts", F.col("piece")).alias("start"),
+                      (F.get("cuts", F.col("piece") + 1) - F.get("cuts", F.col("piece"))).alias("length"), "ids_crc32"))
+    return written(pieces, "token-pieces")
+
+
+def _groups(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[list[pa.RecordBatch]]:
+    """Neighbouring batches together, about ``rows`` rows at a time."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield held
+            held = []
+    if held:
+        yield held
+
+
+def _pack_tasks(items: DataFrame, capacity: int, level: int, rows: int = 500_000) -> DataFrame:
     """Pack the ``length`` of the rows of each task; adds ``bin`` and ``place``.
 
-    Lengths are all a task holds; the other columns pass in the batches they came in.
+    A task packs about ``rows`` rows at a time, which bounds what it holds however large its partition is.
     """
     ship_package(items.sparkSession)
     names = items.columns + ["bin", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        lengths = np.concatenate([b.column("length").to_numpy(zero_copy_only=False) for b in held])
-        bins, places, _ = best_fit(lengths, capacity)
-        bins += (level << 56) + (TaskContext.get().partitionId() << 32)
-        at = 0
-        for b in held:
-            to = at + b.num_rows
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(bins[at:to]), pa.array(places[at:to])], names=names)
-            at = to
+        first = (level << 56) + (TaskContext.get().partitionId() << 32)
+        for held in _groups(batches, rows):
+            lengths = np.concatenate([b.column("length").to_numpy(zero_copy_only=False) for b in held])
+            bins, places, fills = best_fit(lengths, capacity)
+            bins += first
+            first += len(fills)
+            at = 0
+            for b in held:
+                to = at + b.num_rows
+                yield pa.RecordBatch.from_arrays([*b.columns, pa.array(bins[at:to]), pa.array(places[at:to])], names=names)
+                at = to
 
     return items.mapInArrow(run, items.withColumns({"bin": F.lit(0).cast("bigint"), "place": F.lit(0).cast("bigint")}).schema)
 

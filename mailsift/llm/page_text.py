@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.frames import column, written
+from mailsift.llm.frames import column, small_batches, written
 from mailsift.llm.site_counts import recurring
 from mailsift.llm.url_filter import host_of
 from mailsift.session import ship_package
@@ -126,7 +126,7 @@ def extract_text(df: DataFrame, page_id: str = "page_id", url: str = "url", page
     block = pa.struct([("text", pa.string()), ("named", pa.bool_()), ("content", pa.bool_()), ("path", pa.list_(pa.int64()))])
 
     def parse(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             made = [[dict(zip(("text", "named", "content", "path"), b, strict=True)) for b in blocks(p)]
                     for p in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(made, type=pa.list_(block))],
