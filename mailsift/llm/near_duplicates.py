@@ -83,7 +83,8 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80, key: str =
     compared with the most and the least central of them, by how many listings they share with others.  That covers all
     pairs of up to three members.  In the long lists of a text with many copies, whatever is close to the others is
     closer still to the text they stem from; copies that are closer to one another share their changes, and so have
-    short lists of their own.  The sketch of the union rules out most pairs, the full sets decide the rest.
+    short lists of their own.  A text in a large group whose only link lies just at the threshold can still be missed.
+    The sketch of the union rules out most pairs, the full sets decide the rest.
     """
     prints = written(sketches(df, width, key, text), "sketches")
     classes = written(prints.where("n_shingles > 0").groupBy("whole", "n_shingles")
