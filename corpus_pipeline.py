@@ -26,8 +26,10 @@ def _sized(docs: DataFrame, columns: list[str]) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents whose language the model recognises; those without a letter go."""
     model = language_id.train(docs, F.lit(True))
-    passed = language_id.identify(docs.withColumn("__text", F.col("text")), model, text="__text", keep_text=False)
-    return (passed if model is None else passed.where("accepted")).select(docs.columns)
+    if model is None:
+        return docs
+    # The row travels as one value, so no column of it clashes with what the model adds.
+    return language_id.identify(docs.select(F.struct("*").alias("row"), "text"), model).where("accepted").select("row.*")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,13 +7,12 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mailsift.session import new_run_dir, ship_package
 
 _ARROW = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(),
           "array<bigint>": pa.list_(pa.int64())}
-_INPUT = "__text_in"
+_MADE = "__made_from_text"
 _ROWS = 1_000   # rows whose Python objects a worker holds at a time
 
 
@@ -40,26 +39,24 @@ def append_columns(df: DataFrame, text: str, fields: dict[str, str],
     """Add columns computed from the strings of one column, Arrow batch by Arrow batch.
 
     ``make`` runs once per task and returns a function from a list of strings
-    (NULL as None) to one list per field.  A new column replaces an input column of
-    the same name.  With ``keep_text=False`` the text column itself does not travel
-    back from Python.
+    (NULL as None) to one list per field.  Only that column travels to Python and only the new ones travel back.
+    A new column replaces an input column of the same name; ``keep_text=False`` drops the text column.
     """
     ship_package(df.sparkSession)
-    kept = without(df, [*fields, *([] if keep_text else [text])])
-    source = df.select(*[column(c) for c in kept], column(text).cast("string").alias(_INPUT))
-    schema = StructType(source.schema.fields[:-1] + StructType.fromDDL(
-        ", ".join(f"{name} {kind}" for name, kind in fields.items())).fields)
     kinds = [_ARROW[kind] for kind in fields.values()]
-    names = schema.fieldNames()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = make()
-        for batch in small_batches(batches):
-            made = compute(batch.column(batch.num_columns - 1).to_pylist())
-            arrays = batch.columns[:-1] + [pa.array(v, type=k) for v, k in zip(made, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
-
-    return source.mapInArrow(run, schema)
+        for batch in batches:
+            for at in range(0, len(batch), _ROWS):
+                made = compute(batch.slice(at, _ROWS).to_pylist())
+                yield pa.StructArray.from_arrays([pa.array(v, type=k) for v, k in zip(made, kinds, strict=True)], names=list(fields))
+
+    # Marked as not deterministic, so that filters on the new columns and several uses of them share one pass.
+    computed = F.arrow_udf(run, ", ".join(f"{name} {kind}" for name, kind in fields.items())).asNondeterministic()
+    kept = [column(c) for c in without(df, [*fields, *([] if keep_text else [text])])]
+    return (df.select(*kept, computed(column(text).cast("string")).alias(_MADE))
+            .select(*kept, *[column(_MADE)[name].alias(name) for name in fields]))
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
