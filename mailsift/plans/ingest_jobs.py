@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from mailsift.functions.text import archive_text, thread_text
 from mailsift.operators import archive, merge, messages, selection
 from mailsift.plans.workspace import DEFAULT_NOW, Workspace, ntz_literal, ts_literal
+from mailsift.sources.mbox import read_mbox_files
 from mailsift.sources.tables import EMAIL_COLUMNS, emails_table, read_table, table_path
-from mailsift.sources.threads import read_thread_export
+from mailsift.sources.threads import read_thread_export, split_json_export
 
 
 def _threads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,10 +127,18 @@ def import_archive_into(emails: DataFrame, parsed: DataFrame, now) -> DataFrame:
 
 def import_mbox_archive(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Parse archive records, skip stored ids, insert the rest; publish snapshot and report."""
-    ws = Workspace(spark, "import_mbox_archive")
-    parsed = ws.publish("parsed", _parsed_archive(spark, tables_dir))
+    return _import_records(read_table(spark, tables_dir, "mbox_records"), tables_dir, Workspace(spark, "import_mbox_archive"), now)
+
+
+def import_mbox_files(spark: SparkSession, tables_dir: str, files: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """The archive import from mbox files: ``files`` is a file, a folder or a pattern."""
+    return _import_records(read_mbox_files(spark, files), tables_dir, Workspace(spark, "import_mbox_files"), now)
+
+
+def _import_records(records: DataFrame, tables_dir: str, ws: Workspace, now: datetime) -> DataFrame:
+    parsed = ws.publish("parsed", archive.parse_archive(records))
     ws.log("quarantine", archive.rejected_records(parsed))
-    emails = emails_table(spark, tables_dir)
+    emails = emails_table(ws.spark, tables_dir)
     ws.report("import", import_counts(parsed, emails))
     return ws.publish("emails", import_archive_into(emails, parsed, ts_literal(now)))
 
@@ -150,8 +159,18 @@ def import_threads_into(emails: DataFrame, threads: DataFrame, now: datetime) ->
 
 def import_thread_export(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Parse exported threads and upsert them; publish the new email snapshot."""
-    threads = _threads(spark, tables_dir)
-    ws = Workspace(spark, "import_thread_export")
+    return _import_threads(_threads(spark, tables_dir), tables_dir, Workspace(spark, "import_thread_export"), now)
+
+
+def import_thread_files(spark: SparkSession, tables_dir: str, files: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """The thread import from JSON-lines files; lines that are no JSON go to quarantine as well."""
+    ws = Workspace(spark, "import_thread_files")
+    threads, broken = split_json_export(read_thread_export(spark, files, fmt="json"), ws.table("parsed"))
+    ws.log("quarantine", broken)
+    return _import_threads(threads, tables_dir, ws, now)
+
+
+def _import_threads(threads: DataFrame, tables_dir: str, ws: Workspace, now: datetime) -> DataFrame:
     ws.log("quarantine", messages.rejected_threads(threads))
-    merged = import_threads_into(emails_table(spark, tables_dir), threads, now)
+    merged = import_threads_into(emails_table(ws.spark, tables_dir), threads, now)
     return ws.publish("emails", merged.select(*EMAIL_COLUMNS))

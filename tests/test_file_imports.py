@@ -1,0 +1,51 @@
+"""Importing mail from files gives the email table that importing the same mail from tables gives."""
+
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
+from mailsift.plans import ingest_jobs
+
+COLUMNS = ["thread_id", "sender", "subject", "date", "snippet", "full_text"]
+
+
+@pytest.fixture
+def tables(sf0001, tmp_path):
+    """A folder with the stored emails, to which a test adds its own input tables."""
+    pq.write_table(pq.read_table(os.path.join(sf0001, "emails.parquet")), tmp_path / "emails.parquet")
+    return tmp_path
+
+
+def _rows(df):
+    return sorted(map(tuple, df.select(*COLUMNS).collect()), key=repr)
+
+
+def test_mbox_files(spark, sf0001, tables):
+    records = pq.read_table(os.path.join(sf0001, "mbox_records.parquet")).to_pylist()
+    # A separator inside a body would split the record in any mbox file.
+    records = sorted((r for r in records if r["raw"] and b"\nFrom " not in r["raw"]), key=lambda r: (r["archive"], r["byte_offset"]))
+    for r in records:
+        r["raw"] = r["raw"].rstrip(b"\n") + b"\n"
+    (tables / "files").mkdir()
+    for r in records:
+        with open(tables / "files" / f"{os.path.basename(r['archive'])}.mbox", "ab") as f:
+            f.write(r["raw"])
+    for r in records:   # the reader takes the line break before a separator
+        r["raw"] = r["raw"][:-1]
+    schema = pq.read_schema(os.path.join(sf0001, "mbox_records.parquet"))
+    pq.write_table(pa.Table.from_pylist(records, schema=schema), tables / "mbox_records.parquet")
+    got = _rows(ingest_jobs.import_mbox_files(spark, str(tables), str(tables / "files")))
+    assert got == _rows(ingest_jobs.import_mbox_archive(spark, str(tables)))
+    assert len(got) > pq.read_metadata(tables / "emails.parquet").num_rows
+
+
+def test_thread_files(spark, sf0001, tables):
+    threads = os.path.join(sf0001, "threads.parquet")
+    spark.read.parquet(threads).write.json(str(tables / "export"))
+    with open(tables / "export" / "zz-broken.json", "w") as f:
+        f.write('{"id": "broken", "messages": [\n')   # a cut-off line, made up for the test
+    pq.write_table(pq.read_table(threads), tables / "threads.parquet")
+    got = _rows(ingest_jobs.import_thread_files(spark, str(tables), str(tables / "export")))
+    assert got == _rows(ingest_jobs.import_thread_export(spark, str(tables)))
