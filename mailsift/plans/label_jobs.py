@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailsift.operators import labeling, merge
 from mailsift.plans.workspace import DEFAULT_NOW, Workspace, ts_literal
@@ -39,24 +40,31 @@ def merge_label_predictions(spark: SparkSession, tables_dir: str,
     return Workspace(spark, "merge_label_predictions").publish("emails", merged)
 
 
-def teach(spark: SparkSession, tables_dir: str, labeler=None, target: int = 2000,
-          batch_size: int = 10, now: datetime = DEFAULT_NOW) -> DataFrame:
+def teach(spark: SparkSession, tables_dir: str, labeler=None, target: int = 2000, batch_size: int = 10,
+          now: datetime = DEFAULT_NOW, folder: str | None = None, save_every: int = 50, concurrency: int = 8) -> DataFrame:
     """Label unlabelled mail up to ``target`` with an external labeller and store the results.
 
     Requests are stored first, every call attempt is logged, and only
     accepted judgements reach the email table.  Without a labeller the
     offline rule labeller answers, built from the hand-kept rule list.
+
+    Replies are stored after every ``save_every`` batches, of which ``concurrency`` are sent at a time.  A run that is
+    given a ``folder`` (shared by the cluster) can be stopped and started again: it repeats no stored call.
     """
-    ws = Workspace(spark, "teach")
+    ws = Workspace(spark, "teach", folder)
     emails = emails_table(spark, tables_dir)
     if labeler is None:
         labeler = labeling.RuleLabeler.from_table(read_table(spark, tables_dir, "filter_rules"))
-    requests = ws.publish("requests", labeling.label_requests(emails, target, batch_size))
-    payloads = ws.publish("payloads", labeling.request_payloads(requests))
-    ws.log("label_replies", labeling.call_labeler(payloads, labeler))
-    replies = ws.read_log("label_replies")
+    # Each table is written once under a fixed version; a restarted run reads it back.
+    requests = ws.publish("requests", labeling.label_requests(emails, target, batch_size), 0)
+    payloads = ws.publish("payloads", labeling.request_payloads(requests), 0)
+    last = payloads.agg(F.max("batch_id")).first()[0] or 0
+    for part in range(last // save_every + 1):
+        batches = payloads.where(F.floor(F.col("batch_id") / save_every) == part).repartition(concurrency)
+        ws.publish("label_replies", labeling.call_labeler(batches, labeler), part)
+    replies = spark.read.parquet(ws.path("label_replies")).drop("v")
     preds = labeling.accepted_predictions(replies)
-    return ws.publish("emails", merge.merge_predictions(emails, preds, ts_literal(now)))
+    return ws.publish("emails", merge.merge_predictions(emails, preds, ts_literal(now)), 0)
 
 
 def teach_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
