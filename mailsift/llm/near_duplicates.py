@@ -16,6 +16,9 @@ from mailsift.llm.frames import append_columns, column, small_batches, written
 
 RETAINED = 40   # values a sketch keeps
 RUN = 3         # neighbouring values that form one inverted list
+BLOCK = 500     # members of a list on each side of a block of comparisons
+LONG = 400      # values a long sketch keeps, all of them for most texts
+_MEMBER = ["block", "id", "n_shingles", "component", "is_row"]
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -79,12 +82,11 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80, key: str =
     union in common are linked, and linked classes form a component, named by its smallest id; that row is kept.  Texts
     without words are linked with nothing.  Repeated ids get the same answer on each row.
 
-    Classes that share a run of retained values meet in its inverted list.  A list never pairs all its members: each is
-    compared with the most and the least central of them, by how many listings they share with others.  That covers all
-    pairs of up to three members.  In the long lists of a text with many copies, whatever is close to the others is
-    closer still to the text they stem from; copies that are closer to one another share their changes, and so have
-    short lists of their own.  A text in a large group whose only link lies just at the threshold can still be missed.
-    The sketch of the union rules out most pairs, the full sets decide the rest.
+    Classes that share a run of retained values meet in its inverted list.  Each is first compared with the most and the
+    least central member of the list, by how many listings they share with others; that joins most copies of a text to
+    it.  Whatever is then still outside a list's largest component is compared with all members of the list that it is
+    not linked with yet, so every link within a list is found.  Sketches rule out most pairs, the full sets decide the
+    rest.
     """
     prints = written(sketches(df, width, key, text), "sketches")
     classes = written(prints.where("n_shingles > 0").groupBy("whole", "n_shingles")
@@ -100,7 +102,9 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80, key: str =
     pairs = (members.join(leaders, "list").select("id", "n_shingles", F.explode("leaders").alias("leader"))
              .where((F.col("id") != F.col("leader.id")) & ratio)
              .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct())
-    components = connected_components(_confirmed(pairs, classes, df, width, percent, key, text))
+    first = written(connected_components(_confirmed(pairs, classes, df, width, percent, key, text)), "first-components")
+    links = _confirmed(_unlinked(members, first, classes, df, width, percent, key, text), classes, df, width, percent, key, text)
+    components = connected_components(first.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
     named = (classes.select("whole", "n_shingles", "id").join(components, "id", "left")
              .select("whole", "n_shingles", F.coalesce("component", "id").alias("id")))
     return (prints.drop("sketch").join(named, ["whole", "n_shingles"], "left")
@@ -108,22 +112,126 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80, key: str =
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, df: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+def _least_estimate(percent: int, retained: int = RETAINED) -> float:
+    """The similarity a sketch must show for the full sets to be compared: 4.5 standard deviations below the threshold."""
     share = percent / 100
-    slack = 4.5 * math.sqrt(share * (1 - share) / RETAINED)
-    one, two = (classes.select(F.col("id").alias(x), F.col("sketch").alias(f"s{x}")) for x in "ab")
-    likely = written(pairs.join(one, "a").join(two, "b").where(_estimated(F.col("sa"), F.col("sb")) >= share - slack).select("a", "b"), "likely-pairs")
-    needed = written(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "likely-ids")
-    texts = df.select(column(key).alias("doc_id"), column(text).cast("string").alias("text")).join(needed, "doc_id", "left_semi")
+    return share - 4.5 * math.sqrt(share * (1 - share) / retained)
+
+
+def _unlinked(members: DataFrame, components: DataFrame, classes: DataFrame, df: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
+    """Pairs ``a``, ``b`` of list members in different components that their sketches allow to be similar enough.
+
+    Both sides of a list, the members outside its largest component and all members, are dealt into blocks of about
+    ``BLOCK``; every block of one side meets every block of the other in a group of its own, so no task holds a whole list.
+    The sketches find the members of a block that have a possible partner in it; only these get long sketches, which name
+    the pairs.
+    """
+    named = (members.where("size > 3").join(components, "id", "left")
+             .select("list", "id", "n_shingles", "size", F.coalesce("component", "id").alias("component")))
+    largest = (named.groupBy("list", "component").agg(F.count("*").alias("n")).groupBy("list")
+               .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("n")))
+    open_lists = (named.join(largest, "list").where("n < size")
+                  .withColumn("outside", F.col("component") != F.col("largest"))
+                  .withColumn("rows", F.ceil((F.col("size") - F.col("n")) / BLOCK)).withColumn("columns", F.ceil(F.col("size") / BLOCK)))
+
+    def side(rows: DataFrame, own: str, other: str, is_row: bool) -> DataFrame:
+        here = F.pmod(F.xxhash64("id", "list"), F.col(own)).alias(own[0])
+        there = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)).alias(other[0])
+        return rows.select("list", "id", "n_shingles", "component", here, there, F.lit(is_row).alias("is_row")).select(
+            F.xxhash64("list", "r", "c").alias("block"), *_MEMBER[1:])
+
+    sides = side(open_lists.where("outside"), "rows", "columns", True).union(side(open_lists, "columns", "rows", False))
+    kind = classes.schema["id"].dataType.simpleString()
+
+    def compared(rows: DataFrame, sketch: DataFrame, retained: int, result: str) -> DataFrame:
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _groups(batches):
+                one, two = _similar(block, percent, retained)
+                if result == "pairs":
+                    ids = block["id"].combine_chunks()
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(one)), ids.take(pa.array(two))], names=["a", "b"])
+                else:
+                    yield from block.select(_MEMBER).take(pa.array(np.union1d(one, two))).to_batches()
+
+        blocks = rows.join(sketch, "id").select(*_MEMBER, "sketch").repartition("block").sortWithinPartitions("block")
+        return blocks.mapInArrow(compare, f"a {kind}, b {kind}" if result == "pairs" else rows.select(_MEMBER).schema)
+
+    possible = written(compared(sides, classes.select("id", "sketch"), RETAINED, "members"), "possible-members")
+    long = _sets(df, possible.select(F.col("id").alias("doc_id")).distinct(), width, key, text, LONG).withColumnRenamed("set", "sketch")
+    pairs = compared(possible, written(long, "long-sketches"), LONG, "pairs")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The runs of rows with one value in the first column, which may span batches."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(0).to_numpy(zero_copy_only=False)
+        starts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for at, end in zip(starts, starts[1:]):
+            if at < end:
+                if held and held[0].column(0)[0].as_py() != keys[at]:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(batch.slice(at, end - at))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _similar(block: pa.Table, percent: int, retained: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a block's pairs in different components whose sizes and sketches allow enough similarity."""
+    block = block.combine_chunks()
+    sizes, is_row = block["n_shingles"].to_numpy(), block["is_row"].to_numpy()
+    components = np.unique(np.array(block["component"].to_pylist(), dtype=object), return_inverse=True)[1]
+    sketch = block["sketch"].combine_chunks()
+    owner = np.repeat(np.arange(len(sizes)), sketch.value_lengths().to_numpy())
+    values, value = np.unique(sketch.flatten().to_numpy(), return_inverse=True)
+    rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
+    # Values that only one side has are in no intersection.
+    on_row = is_row[owner]
+    both = (np.bincount(value[on_row], minlength=len(values)) > 0) & (np.bincount(value[~on_row], minlength=len(values)) > 0)
+    place, number = np.cumsum(is_row) - 1, np.cumsum(both) - 1
+    place[columns] = np.arange(len(columns))
+    common = np.zeros((len(rows), len(columns)), np.float32)
+    shared = int(both.sum())
+    for at in range(0, shared, 4096):
+        end = min(at + 4096, shared)
+        inside = both[value] & (number[value] >= at) & (number[value] < end)
+        left, right = np.zeros((len(rows), end - at), np.float32), np.zeros((len(columns), end - at), np.float32)
+        left[place[owner[inside & on_row]], number[value[inside & on_row]] - at] = 1
+        right[place[owner[inside & ~on_row]], number[value[inside & ~on_row]] - at] = 1
+        common += left @ right.T
+    kept = np.bincount(owner, minlength=len(sizes))
+    one, two = sizes[rows][:, None], sizes[columns]
+    union = kept[rows][:, None] + kept[columns] - common
+    # Sketches that hold their whole sets give the similarity itself.
+    enough = np.where(np.maximum(one, two) <= retained, common * 100 >= percent * union,
+                      common >= _least_estimate(percent, retained) * np.minimum(retained, union) - 1e-3)
+    fits = (enough & (components[rows][:, None] != components[columns])
+            & (np.minimum(one, two) * 100 >= percent * np.maximum(one, two)))
+    r, c = np.nonzero(fits)
+    return rows[r], columns[c]
+
+
+def _sets(df: DataFrame, ids: DataFrame, width: int, key: str, text: str, retained: int | None = None) -> DataFrame:
+    """``id`` and ``set``, the shingles of the texts named in ``ids``, or the ``retained`` smallest of them."""
+    texts = df.select(column(key).alias("doc_id"), column(text).cast("string").alias("text")).join(ids, "doc_id", "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            made = pa.array([_signed(shingles(t, width)) for t in batch.column(1).to_pylist()], pa.list_(pa.int64()))
+            made = pa.array([_signed(shingles(t, width)[:retained]) for t in batch.column(1).to_pylist()], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), made], names=["id", "set"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    full = written(texts.mapInArrow(sets, f"id {kind}, set array<bigint>").dropDuplicates(["id"]), "full-sets")
+    return texts.mapInArrow(sets, f"id {kind}, set array<bigint>").dropDuplicates(["id"])
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, df: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+    one, two = (classes.select(F.col("id").alias(x), F.col("sketch").alias(f"s{x}")) for x in "ab")
+    likely = written(pairs.join(one, "a").join(two, "b").where(_estimated(F.col("sa"), F.col("sb")) >= _least_estimate(percent)).select("a", "b"), "likely-pairs")
+    needed = written(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "likely-ids")
+    full = written(_sets(df, needed, width, key, text), "full-sets")
     both = (likely.join(full.select(F.col("id").alias("a"), F.col("set").alias("sa")), "a")
             .join(full.select(F.col("id").alias("b"), F.col("set").alias("sb")), "b"))
     common = F.size(F.array_intersect("sa", "sb"))
