@@ -41,6 +41,8 @@ class _Element:
     tag: str
     named: bool          # its tag or name says that it is no article text
     content: bool        # inside an article or main element
+    before: list[str] = field(default_factory=list)   # text of the block that an inline element interrupts
+    nested: int = 0      # open inline elements of the same tag inside
     parts: list[bytes] = field(default_factory=list)
     hash: int = 0
 
@@ -65,7 +67,9 @@ def blocks(page: str | None) -> list[tuple[str, bool, bool, list[int]]]:
 
     def close(upto: int):
         while len(stack) > upto:
+            flush()
             e = stack.pop()
+            text.extend(e.before)
             digest = hashlib.blake2b(e.tag.encode("utf-8", "replace") + b"\0" + b"\1".join(e.parts), digest_size=8).digest()
             e.hash = int.from_bytes(digest, "little", signed=True)
             stack[-1].parts.append(digest)
@@ -81,8 +85,22 @@ def blocks(page: str | None) -> list[tuple[str, bool, bool, list[int]]]:
         if tag in _INLINE:
             if tag == "br":
                 text.append(" ")
-            if tag in _VOID or not _NOT_TEXT_NAMES.intersection(re.split(r"[^a-z]+", " ".join(_NAMES.findall(m[4] or m[7] or "")).lower())):
+            if tag in _VOID:
                 continue
+            around = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag or stack[i].tag in _FRAME), 0)
+            around = around if stack[around].tag == tag else 0
+            if m[2] or m[5]:
+                if around and stack[around].nested:
+                    stack[around].nested -= 1
+                elif around:
+                    close(around)
+                continue
+            if not _NOT_TEXT_NAMES.intersection(re.split(r"[^a-z]+", " ".join(_NAMES.findall(m[4] or m[7] or "")).lower())):
+                stack[around].nested += 1
+                continue
+            stack.append(_Element(tag, True, stack[-1].content, before=text.copy()))
+            text.clear()
+            continue
         flush()
         if m[2] or m[5]:
             for i in range(len(stack) - 1, 0, -1):
@@ -92,7 +110,7 @@ def blocks(page: str | None) -> list[tuple[str, bool, bool, list[int]]]:
                 if stack[i].tag in _FRAME and tag not in _FRAME:
                     break
             continue
-        ends = _CLOSES_ITSELF.get(tag, {"p"} if tag not in _INLINE else set())
+        ends = _CLOSES_ITSELF.get(tag, {"p"})
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag in ends:
                 close(i)
@@ -105,8 +123,8 @@ def blocks(page: str | None) -> list[tuple[str, bool, bool, list[int]]]:
             named = tag in _NOT_TEXT or tag == "header" and not inside or bool(names & _NOT_TEXT_NAMES) and tag not in ("html", "body")
             stack.append(_Element(tag, stack[-1].named or named, inside or tag in _CONTENT))
     text.append(page[at:])
-    flush()
     close(1)
+    flush()
     return [(t, path[-1].named if path else False, path[-1].content if path else False,
              [e.hash for e in path if e.tag not in _FRAME and not (e.content and e.tag in _PROSE)]) for t, path in found]
 
