@@ -28,7 +28,7 @@ _CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"
 _CONTENT = frozenset(["article", "main"])
 _FRAME = frozenset(["html", "body", *_CONTENT])
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li td th dd dt figcaption".split())
-# Elements that are never part of an article, by tag and by the words of their class, id or role.
+# Elements that are never part of an article, by tag and by their classes, id or role.
 _NOT_TEXT = frozenset("head nav footer aside form button select dialog menu".split())
 _NOT_TEXT_NAMES = frozenset("""
     ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
@@ -40,6 +40,7 @@ _NOT_TEXT_NAMES = frozenset("""
 class _Element:
     tag: str
     named: bool          # its tag or name says that it is no article text
+    wrapper: bool        # a name or a form, which says nothing if the article lies inside
     content: bool        # inside an article or main element
     before: list[str] = field(default_factory=list)   # text of the block that an inline element interrupts
     nested: int = 0      # open inline elements of the same tag inside
@@ -47,6 +48,11 @@ class _Element:
     hash: int = 0
 
 
+def _has_name(attributes: str | None) -> bool:
+    """Whether a class, id or role is, as a whole, one of an element that is no article text."""
+    return any(not _NOT_TEXT_NAMES.isdisjoint(value.strip("\"'").lower().split()) for value in _NAMES.findall(attributes or ""))
+
+
 def blocks(page: str | None) -> list[tuple[str, bool, bool, list[int]]]:
     """The text blocks of a page: text, named as other than article text, inside the main content, subtree hashes.
 
@@ -54,7 +60,7 @@ def blocks(page: str | None) -> list[tuple[str, bool, bool, list[int]]]:
     could be a template: not the page's frame, and no prose inside the main content.
     """
     found: list[tuple[str, list[_Element]]] = []
-    stack = [_Element("", False, False)]
+    stack = [_Element("", False, False, False)]
     text: list[str] = []
 
     def flush():
@@ -95,10 +101,10 @@ def blocks(page: str | None) -> list[tuple[str, bool, bool, list[int]]]:
                 elif around:
                     close(around)
                 continue
-            if not _NOT_TEXT_NAMES.intersection(re.split(r"[^a-z]+", " ".join(_NAMES.findall(m[4] or m[7] or "")).lower())):
+            if not _has_name(m[4] or m[7]):
                 stack[around].nested += 1
                 continue
-            stack.append(_Element(tag, True, stack[-1].content, before=text.copy()))
+            stack.append(_Element(tag, True, True, stack[-1].content, before=text.copy()))
             text.clear()
             continue
         flush()
@@ -118,14 +124,18 @@ def blocks(page: str | None) -> list[tuple[str, bool, bool, list[int]]]:
             if stack[i].tag in _FRAME or stack[i].tag in ("ul", "ol", "table", "dl", "select"):
                 break
         if tag not in _VOID:
-            names = set(re.split(r"[^a-z]+", " ".join(_NAMES.findall(m[4] or m[7] or "")).lower()))
             inside = stack[-1].content
-            named = tag in _NOT_TEXT or tag == "header" and not inside or bool(names & _NOT_TEXT_NAMES) and tag not in ("html", "body")
-            stack.append(_Element(tag, stack[-1].named or named, inside or tag in _CONTENT))
+            if not inside and (tag in _CONTENT or tag == "h1"):
+                for e in stack:
+                    if e.wrapper and (tag in _CONTENT or e.tag == "form"):
+                        e.named = False
+            by_tag = tag in _NOT_TEXT and tag != "form" or tag == "header" and not inside
+            wrapper = not by_tag and (tag == "form" or tag not in _FRAME and _has_name(m[4] or m[7]))
+            stack.append(_Element(tag, by_tag or wrapper, wrapper, inside or tag in _CONTENT))
     text.append(page[at:])
     close(1)
     flush()
-    return [(t, path[-1].named if path else False, path[-1].content if path else False,
+    return [(t, any(e.named for e in path), path[-1].content if path else False,
              [e.hash for e in path if e.tag not in _FRAME and not (e.content and e.tag in _PROSE)]) for t, path in found]
 
 
@@ -136,7 +146,7 @@ def extract_text(df: DataFrame, page_id: str = "page_id", url: str = "url", page
     Each page is parsed once into text blocks, each with the hashes of the element subtrees it lies in.  Spark counts
     the subtrees per host, and those on more than ``ratio`` of a host's pages (``least`` pages at the least) are
     its template and go with all they hold.  What small hosts cannot show by counts goes by its name: menus, headers,
-    footers, sidebars, notices, adverts, forms and reader comments.  If the page has an article or main element,
+    footers, sidebars, notices, adverts, forms and reader comments; a name or form around the article itself does not count.  If the page has an article or main element,
     text outside it goes too.  White space inside a block is one space, blocks are joined by an empty line.  NULL and
     empty pages have an empty text; repeated rows stay.
     """
