@@ -1,5 +1,7 @@
 """Thread exports read as JSON lines give the same rows as the parquet copy; bad lines are quarantined."""
 
+import base64
+import json
 import os
 import tempfile
 from datetime import datetime
@@ -24,3 +26,16 @@ def test_json_export_round_trip(spark, sf001):
     got = sorted(map(tuple, messages.thread_rows(good, now).collect()), key=repr)
     assert got == want
     assert [tuple(r) for r in rejects.select("source", "reason").collect()] == [("thread", "unparseable")]
+
+
+def test_text_below_the_third_level_is_read(spark, tmp_path):
+    def text(words):   # mail made up for the test
+        return {"mimeType": "text/plain", "body": {"data": base64.urlsafe_b64encode(words.encode()).decode()}}
+
+    def multipart(kind, *parts):
+        return {"mimeType": f"multipart/{kind}", "parts": list(parts)}
+
+    payload = multipart("mixed", multipart("related", multipart("alternative", text("one"), multipart("mixed", text("two"))), text("three")), text("four"))
+    (tmp_path / "export.json").write_text(json.dumps({"id": "t", "messages": [{"id": "m", "payload": payload}]}) + "\n")
+    threads = read_thread_export(spark, str(tmp_path / "export.json"), fmt="json")
+    assert [r["body"] for r in messages.body_plain_first(threads).collect()] == ["one\ntwo\nthree\nfour"]
