@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm import (
+    byte_bpe,
     decontaminate,
+    divergence,
     language_id,
+    merkle,
     near_duplicates,
     packing,
     page_text,
@@ -106,3 +110,28 @@ def shard_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                             F.crc32(text.cast("binary")).alias("text_crc32"))
     return sharding.shuffle_into_shards(digests, 16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which words."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = byte_bpe.encode_text(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks, keep_text=False)
+    decoded = encoded.withColumn("decoded", byte_bpe.decode_ids(spark, F.col("token_ids"), ranks))
+    return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof of membership, checked with a copy in which a third of the texts have lost their capitals."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    received = F.when(altered, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    proofs = merkle.manifest(documents, checked={"received": merkle.digest_of(*map(F.col, documents.columns[:-1]), received)})
+    siblings = F.concat_ws("", F.transform("path", lambda step: F.concat(step["left"], step["right"])))
+    return (proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                          merkle.fold(F.col("received"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
