@@ -81,7 +81,7 @@ def prove(tree: Tree, above: DataFrame | None = None) -> DataFrame:
     """
     roots = tree.roots.withColumn("path", F.array().cast(_PATH)) if above is None else tree.roots.join(
         above.select("branch", F.reverse("path").alias("path")), "branch")
-    start = written(roots.withColumn("rank", F.lit(0).cast("bigint")), "manifest-starts")
+    start = roots.withColumn("rank", F.lit(0).cast("bigint"))
     at, found = ["branch", "rank", "digest", "path"], None
     for height in range(len(tree.levels), 0, -1):
         entering = start.where(F.col("height") == height).select(*at)
