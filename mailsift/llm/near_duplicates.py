@@ -16,9 +16,9 @@ from mailsift.llm.frames import append_columns, column, small_batches, written
 
 RETAINED = 40   # values a sketch keeps
 RUN = 3         # neighbouring values that form one inverted list
-BLOCK = 500     # members of a list on each side of a block of comparisons
-LONG = 400      # values a long sketch keeps, all of them for most texts
-_MEMBER = ["block", "id", "n_shingles", "component", "is_row"]
+BLOCK = 2_000   # members of a list on each side of a block of comparisons
+SHINGLES = 4_000_000    # and their shingles
+_MEMBER = ["block", "list", "id", "n_shingles", "component", "is_row"]
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
@@ -56,17 +56,37 @@ def sketches(df: DataFrame, width: int, key: str = "doc_id", text: str = "text")
                           {"n_shingles": "bigint", "whole": "bigint", "sketch": "array<bigint>"}, make, keep_text=False)
 
 
-def _lists(sketch: Column) -> Column:
-    """The inverted lists a sketch belongs to: every run of neighbouring retained values.
+def _run_keys(sketches: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverted lists that sketches belong to, and whose they are: every run of neighbouring retained values.
 
     Two similar sets agree on almost all of their smallest values, so they share a run; sets that only share a passage
     rarely do.  Sets of five or fewer also go by runs of two, which one differing value cannot all break.
     """
-    def runs(n: int) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(sketch) - n),
-                           lambda i: F.xxhash64(F.lit(n), *[F.get(sketch, i + j) for j in range(n)]))
-    return F.array_distinct(F.when(F.size(sketch) > 5, runs(RUN)).when(F.size(sketch) > 2, F.concat(runs(2), runs(RUN)))
-                            .when(F.size(sketch) == 2, runs(2)).otherwise(F.array().cast("array<bigint>")))
+    values, size = sketches.flatten().to_numpy().view(np.uint64), sketches.value_lengths().to_numpy()
+    owner = np.repeat(np.arange(len(size)), size)
+    owners, keys = [], []
+    for n in (2, RUN):
+        key = np.full(max(len(values) - n + 1, 0), n, np.uint64)
+        for i in range(n):
+            key = (key ^ values[i:len(key) + i]) * np.uint64(0x9E3779B97F4A7C15)
+            key ^= key >> np.uint64(32)
+        first, last = owner[:len(key)], owner[n - 1:n - 1 + len(key)]
+        used = (first == last) & ((n == RUN) | (size[first] <= 5))
+        owners.append(first[used])
+        keys.append(key[used].view(np.int64))
+    return np.concatenate(owners), np.concatenate(keys)
+
+
+def _listed(classes: DataFrame) -> DataFrame:
+    """``id``, ``n_shingles`` and ``list``: one row for each inverted list of a class."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            owner, keys = _run_keys(batch.column(2))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), batch.column(1).take(pa.array(owner)), pa.array(keys)],
+                                             names=["id", "n_shingles", "list"])
+
+    kind = classes.schema["id"].dataType.simpleString()
+    return classes.select("id", "n_shingles", "sketch").mapInArrow(rows, f"id {kind}, n_shingles bigint, list bigint")
 
 
 def _estimated(one: Column, two: Column) -> Column:
@@ -85,13 +105,13 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80, key: str =
     Classes that share a run of retained values meet in its inverted list.  Each is first compared with the most and the
     least central member of the list, by how many listings they share with others; that joins most copies of a text to
     it.  Whatever is then still outside a list's largest component is compared with all members of the list that it is
-    not linked with yet, so every link within a list is found.  Sketches rule out most pairs, the full sets decide the
-    rest.
+    not linked with yet.  Sketches rule out most pairs, the full sets decide the rest.  A pair just at the threshold has
+    a chance of about 3 in 100,000 that its sketches rule it out.
     """
     prints = written(sketches(df, width, key, text), "sketches")
     classes = written(prints.where("n_shingles > 0").groupBy("whole", "n_shingles")
                       .agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch")), "shingle-classes")
-    listed = classes.where(f"n_shingles * 100 >= {percent} * (n_shingles + 1)").select("id", "n_shingles", F.explode(_lists(F.col("sketch"))).alias("list"))
+    listed = _listed(classes.where(f"n_shingles * 100 >= {percent} * (n_shingles + 1)"))
     shared = listed.groupBy("list").agg(F.count("*").alias("size")).where("size > 1")
     members = written(listed.join(shared, "list"), "sketch-lists")
     central = members.groupBy("id").agg(F.sum("size").alias("central"))
@@ -103,7 +123,7 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80, key: str =
              .where((F.col("id") != F.col("leader.id")) & ratio)
              .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct())
     first = written(connected_components(_confirmed(pairs, classes, df, width, percent, key, text)), "first-components")
-    links = _confirmed(_unlinked(members, first, classes, df, width, percent, key, text), classes, df, width, percent, key, text)
+    links = _late_links(members, first, classes, df, width, percent, key, text)
     components = connected_components(first.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
     named = (classes.select("whole", "n_shingles", "id").join(components, "id", "left")
              .select("whole", "n_shingles", F.coalesce("component", "id").alias("id")))
@@ -112,27 +132,32 @@ def near_duplicates(df: DataFrame, width: int = 5, percent: int = 80, key: str =
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _least_estimate(percent: int, retained: int = RETAINED) -> float:
+def _least_estimate(percent: int) -> float:
     """The similarity a sketch must show for the full sets to be compared: 4.5 standard deviations below the threshold."""
     share = percent / 100
-    return share - 4.5 * math.sqrt(share * (1 - share) / retained)
+    return share - 4.5 * math.sqrt(share * (1 - share) / RETAINED)
 
 
-def _unlinked(members: DataFrame, components: DataFrame, classes: DataFrame, df: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
-    """Pairs ``a``, ``b`` of list members in different components that their sketches allow to be similar enough.
+def _late_links(members: DataFrame, components: DataFrame, classes: DataFrame, df: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
+    """Links ``a``, ``b`` that join the components of list members which are similar enough.
 
-    Both sides of a list, the members outside its largest component and all members, are dealt into blocks of about
-    ``BLOCK``; every block of one side meets every block of the other in a group of its own, so no task holds a whole list.
-    The sketches find the members of a block that have a possible partner in it; only these get long sketches, which name
-    the pairs.
+    Both sides of a list, the members outside its largest component and all members, are dealt into blocks of bounded
+    size; every block of one side meets every block of the other in a group of its own, so no task holds a whole list.
+    Texts that share several lists are compared in one of them.  The sketches find the members of a block that have a
+    possible partner in it; only these get their full sets, which decide.  A block gives no more links than it takes to
+    join its members.
     """
     named = (members.where("size > 3").join(components, "id", "left")
              .select("list", "id", "n_shingles", "size", F.coalesce("component", "id").alias("component")))
-    largest = (named.groupBy("list", "component").agg(F.count("*").alias("n")).groupBy("list")
-               .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("n")))
-    open_lists = (named.join(largest, "list").where("n < size")
-                  .withColumn("outside", F.col("component") != F.col("largest"))
-                  .withColumn("rows", F.ceil((F.col("size") - F.col("n")) / BLOCK)).withColumn("columns", F.ceil(F.col("size") / BLOCK)))
+    largest = (named.groupBy("list", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight")).groupBy("list")
+               .agg(F.max_by(F.struct("component", "n", "weight"), F.struct("n", "component")).alias("largest"), F.sum("weight").alias("weight")))
+
+    def blocks(n: Column, weight: Column) -> Column:
+        return F.greatest(F.ceil(n / BLOCK), F.ceil(weight / SHINGLES))
+
+    open_lists = (named.join(largest, "list").where("largest.n < size").withColumn("outside", F.col("component") != F.col("largest.component"))
+                  .withColumn("rows", blocks(F.col("size") - F.col("largest.n"), F.col("weight") - F.col("largest.weight")))
+                  .withColumn("columns", blocks(F.col("size"), F.col("weight"))))
 
     def side(rows: DataFrame, own: str, other: str, is_row: bool) -> DataFrame:
         here = F.pmod(F.xxhash64("id", "list"), F.col(own)).alias(own[0])
@@ -143,23 +168,26 @@ def _unlinked(members: DataFrame, components: DataFrame, classes: DataFrame, df:
     sides = side(open_lists.where("outside"), "rows", "columns", True).union(side(open_lists, "columns", "rows", False))
     kind = classes.schema["id"].dataType.simpleString()
 
-    def compared(rows: DataFrame, sketch: DataFrame, retained: int, result: str) -> DataFrame:
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _groups(batches):
-                one, two = _similar(block, percent, retained)
-                if result == "pairs":
-                    ids = block["id"].combine_chunks()
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(one)), ids.take(pa.array(two))], names=["a", "b"])
-                else:
-                    yield from block.select(_MEMBER).take(pa.array(np.union1d(one, two))).to_batches()
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _groups(batches):
+            one, two = np.nonzero(_possible(block, percent))
+            is_row = block["is_row"].to_numpy()
+            found = np.union1d(np.flatnonzero(is_row)[one], np.flatnonzero(~is_row)[two])
+            yield from block.select(_MEMBER).take(pa.array(found)).to_batches()
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _groups(batches):
+            one, two = _spanning(_similar(block, percent))
+            is_row, ids = block["is_row"].to_numpy(), block["id"].combine_chunks()
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.flatnonzero(is_row)[one])), ids.take(pa.array(np.flatnonzero(~is_row)[two]))],
+                                             names=["a", "b"])
 
-        blocks = rows.join(sketch, "id").select(*_MEMBER, "sketch").repartition("block").sortWithinPartitions("block")
-        return blocks.mapInArrow(compare, f"a {kind}, b {kind}" if result == "pairs" else rows.select(_MEMBER).schema)
+    def in_blocks(rows: DataFrame, sets: DataFrame) -> DataFrame:
+        return rows.join(sets, "id").select(*_MEMBER, "sketch").repartition("block").sortWithinPartitions("block")
 
-    possible = written(compared(sides, classes.select("id", "sketch"), RETAINED, "members"), "possible-members")
-    long = _sets(df, possible.select(F.col("id").alias("doc_id")).distinct(), width, key, text, LONG).withColumnRenamed("set", "sketch")
-    pairs = compared(possible, written(long, "long-sketches"), LONG, "pairs")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    likely = written(in_blocks(sides, classes.select("id", "sketch")).mapInArrow(possible, sides.select(_MEMBER).schema), "possible-members")
+    full = written(_sets(df, likely.select(F.col("id").alias("doc_id")).distinct(), width, key, text), "possible-sets")
+    return in_blocks(likely, full.withColumnRenamed("set", "sketch")).mapInArrow(linked, f"a {kind}, b {kind}")
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -178,48 +206,81 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _similar(block: pa.Table, percent: int, retained: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of a block's pairs in different components whose sizes and sketches allow enough similarity."""
-    block = block.combine_chunks()
-    sizes, is_row = block["n_shingles"].to_numpy(), block["is_row"].to_numpy()
-    components = np.unique(np.array(block["component"].to_pylist(), dtype=object), return_inverse=True)[1]
-    sketch = block["sketch"].combine_chunks()
-    owner = np.repeat(np.arange(len(sizes)), sketch.value_lengths().to_numpy())
-    values, value = np.unique(sketch.flatten().to_numpy(), return_inverse=True)
-    rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
-    # Values that only one side has are in no intersection.
+def _common(owner: np.ndarray, value: np.ndarray, is_row: np.ndarray) -> np.ndarray:
+    """How many values each row of a block shares with each column; ``owner`` has a value's member."""
+    values, number = np.unique(value, return_inverse=True)
     on_row = is_row[owner]
-    both = (np.bincount(value[on_row], minlength=len(values)) > 0) & (np.bincount(value[~on_row], minlength=len(values)) > 0)
-    place, number = np.cumsum(is_row) - 1, np.cumsum(both) - 1
-    place[columns] = np.arange(len(columns))
-    common = np.zeros((len(rows), len(columns)), np.float32)
-    shared = int(both.sum())
-    for at in range(0, shared, 4096):
-        end = min(at + 4096, shared)
-        inside = both[value] & (number[value] >= at) & (number[value] < end)
-        left, right = np.zeros((len(rows), end - at), np.float32), np.zeros((len(columns), end - at), np.float32)
-        left[place[owner[inside & on_row]], number[value[inside & on_row]] - at] = 1
-        right[place[owner[inside & ~on_row]], number[value[inside & ~on_row]] - at] = 1
+    # Values that only one side has are in no intersection.
+    both = (np.bincount(number[on_row], minlength=len(values)) > 0) & (np.bincount(number[~on_row], minlength=len(values)) > 0)
+    place = np.where(is_row, np.cumsum(is_row), np.cumsum(~is_row)) - 1
+    inside = both[number]
+    owner, on_row, number = owner[inside], on_row[inside], (np.cumsum(both) - 1)[number[inside]]
+    common = np.zeros((int(is_row.sum()), int((~is_row).sum())), np.float32)
+    for at in range(0, int(both.sum()), 2048):
+        here = (number >= at) & (number < at + 2048)
+        left, right = np.zeros((len(common), 2048), np.float32), np.zeros((common.shape[1], 2048), np.float32)
+        left[place[owner[here & on_row]], number[here & on_row] - at] = 1
+        right[place[owner[here & ~on_row]], number[here & ~on_row] - at] = 1
         common += left @ right.T
-    kept = np.bincount(owner, minlength=len(sizes))
-    one, two = sizes[rows][:, None], sizes[columns]
-    union = kept[rows][:, None] + kept[columns] - common
-    # Sketches that hold their whole sets give the similarity itself.
-    enough = np.where(np.maximum(one, two) <= retained, common * 100 >= percent * union,
-                      common >= _least_estimate(percent, retained) * np.minimum(retained, union) - 1e-3)
-    fits = (enough & (components[rows][:, None] != components[columns])
-            & (np.minimum(one, two) * 100 >= percent * np.maximum(one, two)))
-    r, c = np.nonzero(fits)
-    return rows[r], columns[c]
-
-
-def _sets(df: DataFrame, ids: DataFrame, width: int, key: str, text: str, retained: int | None = None) -> DataFrame:
-    """``id`` and ``set``, the shingles of the texts named in ``ids``, or the ``retained`` smallest of them."""
+    return common
+
+
+def _apart(block: pa.Table, percent: int) -> np.ndarray:
+    """Which rows and columns of a block are in different components and close enough in size."""
+    sizes, is_row = block["n_shingles"].to_numpy(), block["is_row"].to_numpy()
+    components = np.unique(np.array(block["component"].to_pylist(), dtype=object), return_inverse=True)[1]
+    one, two = sizes[is_row][:, None], sizes[~is_row]
+    return (components[is_row][:, None] != components[~is_row]) & (np.minimum(one, two) * 100 >= percent * np.maximum(one, two))
+
+
+def _possible(block: pa.Table, percent: int) -> np.ndarray:
+    """Which rows and columns may be similar enough by their sketches and share no list with a smaller key than this one."""
+    sketch, is_row = block["sketch"].combine_chunks(), block["is_row"].to_numpy()
+    kept = sketch.value_lengths().to_numpy()
+    common = _common(np.repeat(np.arange(len(kept)), kept), sketch.flatten().to_numpy(), is_row)
+    union = kept[is_row][:, None] + kept[~is_row] - common
+    fits = _apart(block, percent) & (common >= _least_estimate(percent) * np.minimum(RETAINED, union) - 1e-3)
+    if fits.any():
+        owner, keys = _run_keys(sketch)
+        earlier = keys < block["list"][0].as_py()
+        fits &= _common(owner[earlier], keys[earlier], is_row) == 0
+    return fits
+
+
+def _similar(block: pa.Table, percent: int) -> np.ndarray:
+    """Which rows and columns of a block, with full sets, are similar enough."""
+    sets, is_row = block["sketch"].combine_chunks(), block["is_row"].to_numpy()
+    size = sets.value_lengths().to_numpy()
+    common = _common(np.repeat(np.arange(len(size)), size), sets.flatten().to_numpy(), is_row)
+    return _apart(block, percent) & (common * 100 >= percent * (size[is_row][:, None] + size[~is_row] - common))
+
+
+def _spanning(linked: np.ndarray) -> tuple[list[int], list[int]]:
+    """As few links between rows and columns as join all that the given ones join."""
+    one, two = [], []
+    seen = [~linked.any(axis=1), ~linked.any(axis=0)]
+    for start in np.flatnonzero(~seen[0]).tolist():
+        if seen[0][start]:
+            continue
+        seen[0][start] = True
+        waiting = [(0, start)]
+        while waiting:
+            side, at = waiting.pop()
+            new = np.flatnonzero((linked[:, at] if side else linked[at]) & ~seen[1 - side]).tolist()
+            seen[1 - side][new] = True
+            waiting += [(1 - side, i) for i in new]
+            (two if side else one).extend([at] * len(new))
+            (one if side else two).extend(new)
+    return one, two
+
+
+def _sets(df: DataFrame, ids: DataFrame, width: int, key: str, text: str) -> DataFrame:
+    """``id`` and ``set``, the shingles of the texts named in ``ids``."""
     texts = df.select(column(key).alias("doc_id"), column(text).cast("string").alias("text")).join(ids, "doc_id", "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            made = pa.array([_signed(shingles(t, width)[:retained]) for t in batch.column(1).to_pylist()], pa.list_(pa.int64()))
+            made = pa.array([_signed(shingles(t, width)) for t in batch.column(1).to_pylist()], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), made], names=["id", "set"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
