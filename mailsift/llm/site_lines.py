@@ -6,39 +6,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.frames import column, without, written
-from mailsift.llm.site_counts import recurring
 
 _NEW = ["n_lines", "n_dropped"]
 
 
-def _key(line: Column) -> Column:
-    """Hash of a line without the white space around it."""
-    return F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", ""))
+def _trimmed(line: Column) -> Column:
+    """A line without the white space around it."""
+    return F.regexp_replace(line, r"^\s+|\s+$", "")
 
 
-def drop_site_boilerplate(df: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.02,
-                          least: int = 4) -> DataFrame:
-    """Remove from ``text`` every line found on more than ``ratio`` of the pages of its site.
+def drop_site_boilerplate(df: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.02, least: int = 4,
+                          long_line: int = 100, long_ratio: float = 0.0005) -> DataFrame:
+    """Remove from ``text`` every line found on too many pages of its site.
 
-    Copies of one text count as one page, and lines are compared without outer white space.  Blank lines stay.  A page
-    made of nothing but recurring lines is a copy rather than a template and stays as it is.  NULL texts stay
-    NULL, rows without a site form one site.  Adds ``n_lines`` and ``n_dropped``, replacing columns of that name; all rows
-    are kept, repeated ones too.
+    For most lines that is more than ``ratio`` of the site's pages.  A line of ``long_line`` characters or more does not
+    recur by chance, so more than ``long_ratio`` is enough.  Both must be on ``least`` pages.  Copies of one text count as one
+    page, and lines are compared without outer white space.  Blank lines stay.
+
+    A page whose long recurring lines are over half of its text is a near copy of others and keeps these lines; one made of
+    nothing but recurring lines stays as it is.  NULL texts stay NULL, rows without a site form one site.  Adds ``n_lines``
+    and ``n_dropped``, replacing columns of that name; all rows are kept, repeated ones too.
     """
-    blank = F.xxhash64(F.lit(""))
     body = column(text).cast("string")
-    where = F.coalesce(column(site).cast("string"), F.lit(""))
-    lines = F.filter(F.transform(F.split(body, "\n", -1), _key), lambda h: h != blank)
-    common = written(recurring(df.where(body.isNotNull()), where, lines, F.xxhash64(body), ratio, least), "site-lines")
+    where, page = F.coalesce(column(site).cast("string"), F.lit("")), F.xxhash64(body)
+    lines = F.filter(F.transform(F.split(body, "\n", -1), _trimmed), lambda line: line != "")
+    hashed = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("item"), F.char_length(line).alias("length")))
+    pages = written(df.where(body.isNotNull()).select(where.alias("site"), page.alias("page"), F.char_length(body).alias("size"),
+                                                      F.array_distinct(hashed).alias("lines"))
+                    .groupBy("site", "page").agg(F.first("size").alias("size"), F.first("lines").alias("lines")), "page-lines")
+    found = pages.select("site", "page", "size", F.explode("lines").alias("line")).select("site", "page", "size", "line.*")
+    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
+    counts = found.groupBy("site", "item", "length").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    share = F.when(F.col("length") >= long_line, long_ratio).otherwise(ratio)
+    common = written(counts.join(totals, "site").where(F.col("n") > share * F.col("pages")).select("site", "item"), "site-lines")
+
+    is_long = F.col("length") >= long_line
+    on_page = (found.join(common, ["site", "item"]).groupBy("site", "page")
+               .agg(F.first("size").alias("size"), F.sum(F.when(is_long, F.col("length"))).alias("long"),
+                    F.collect_list(F.when(~is_long, F.col("item"))).alias("short_items"), F.collect_list("item").alias("items")))
+    near_copy = F.coalesce(2 * F.col("long") > F.col("size"), F.lit(False))
+    recurring = written(on_page.select(F.col("site").alias("__site"), F.col("page").alias("__page"),
+                                       F.when(near_copy, F.col("short_items")).otherwise(F.col("items")).alias("__common")), "recurring-lines")
+
     kept_columns = without(df, _NEW)
-    joined = (df.select(*[column(c) for c in kept_columns], where.alias("__site"))
-              .join(common.select(F.col("site").alias("__site"), F.col("recurring").alias("__common")), "__site", "left"))
+    joined = (df.select(*[column(c) for c in kept_columns], where.alias("__site"), page.alias("__page"))
+              .join(recurring, ["__site", "__page"], "left"))
     parts = F.split(body, "\n", -1)
     rest = F.when(F.col("__common").isNull(), parts).otherwise(
-        F.filter(parts, lambda line: ~F.array_contains(F.col("__common"), _key(line))))
+        F.filter(parts, lambda line: ~F.array_contains("__common", F.xxhash64(_trimmed(line)))))
     sized = joined.withColumn("__rest", rest).withColumn(
-        "__rest", F.when(F.exists("__rest", lambda line: _key(line) != blank), F.col("__rest")).otherwise(parts))
-    cleaned = F.array_join("__rest", "\n")
-    return sized.select(*[cleaned.alias(c) if c == text else column(c) for c in kept_columns],
+        "__rest", F.when(F.exists("__rest", lambda line: _trimmed(line) != ""), F.col("__rest")).otherwise(parts))
+    return sized.select(*[F.array_join("__rest", "\n").alias(c) if c == text else column(c) for c in kept_columns],
                         F.coalesce(F.size(parts), F.lit(0)).cast("bigint").alias("n_lines"),
                         F.coalesce(F.size(parts) - F.size("__rest"), F.lit(0)).cast("bigint").alias("n_dropped"))
