@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from mailsift.llm.bpe import WordCache
 from mailsift.llm.frames import append_columns, column, written
@@ -56,8 +55,8 @@ def cut_into_pieces(df: DataFrame, tokenizer: str, capacity: int, end_id: int =
     """Tokenise every document, close it with ``end_id`` and cut what is longer than a sequence.
 
     One row per piece: ``piece`` counts from 0, ``start`` is the number of the document's ids before it,
-    ``ids_crc32`` the checksum of its ids.  All pieces of a cut document are full but the first.  The pieces are
-    written down, so the workers that hold a tokenizer are done before others start to pack.
+    ``ids_crc32`` the checksum of its ids.  All pieces of a cut document are full but the first; a NULL or empty text
+    gives one piece that holds ``end_id`` alone.  The pieces are written down, so the workers that hold a tokenizer are done before others start to pack.
     """
     last = _ids([end_id])
 
@@ -120,29 +119,31 @@ def _pack_tasks(items: DataFrame, capacity: int, level: int, rows: int = 500_000
     return items.mapInArrow(run, items.withColumns({"bin": F.lit(0).cast("bigint"), "place": F.lit(0).cast("bigint")}).schema)
 
 
-def pack(pieces: DataFrame, capacity: int, nearly_full: float = 0.99, fan_in: int = 16,
-         carried: int = 2_000) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, nearly_full: float = 0.99, fan_in: int = 16, rows: int = 250_000) -> DataFrame:
     """Give every piece a ``sequence_id`` and a gapless ``offset`` in few sequences of ``capacity`` tokens.
 
-    Every task packs its own pieces best-fit.  Bins filled to ``nearly_full`` are finished; the others
-    go up a tree as items of their own: ``fan_in`` tasks meet in one, which packs their bins
-    best-fit again, until one task is left.  Each task passes on its ``carried`` emptiest bins, the ones
-    that can still take another; the rest are finished as they are, so no task's load grows with the corpus.
-    No piece is dropped.  ``length`` must be from 1 to ``capacity``.
+    The pieces are dealt evenly over tasks of about ``rows`` rows, so each task sees the corpus's mix of lengths however
+    the input was clustered, and packs its own pieces best-fit.  Bins filled to ``nearly_full`` are finished, and so are
+    those that cannot take even the smallest other bin.  The rest go up a tree as items of their own: ``fan_in`` tasks
+    meet in one, which packs their bins best-fit again, until one task is left or the open bins no longer get fewer.  No
+    task holds more than its share of bins, and no piece is dropped.  ``length`` must be from 1 to ``capacity``.
     """
-    placed = written(_pack_tasks(pieces, capacity, 0), "packed-pieces")
+    tasks = max(1, -(-pieces.count() // rows))
+    placed = written(_pack_tasks(pieces.repartition(tasks), capacity, 0), "packed-pieces")
     bins, moves, level = placed, None, 0
-    tasks = (placed.agg(F.max(F.shiftright("bin", 32))).first()[0] or 0) + 1
     while tasks > 1:
         level += 1
-        task = F.shiftright("bin", 32).bitwiseAND((1 << 24) - 1)
         fills = bins.groupBy("bin").agg(F.sum("length").alias("length")).where(F.col("length") < nearly_full * capacity)
-        ranked = fills.withColumn("task", task)
-        emptiest = Window.partitionBy("task").orderBy("length", "bin")
-        open_bins = (ranked.withColumn("rank", F.row_number().over(emptiest)).where(F.col("rank") <= carried)
-                     .select(F.col("bin").alias("child"), "length", F.floor(F.col("task") / fan_in).alias("task")))
-        tasks = -(-tasks // fan_in)
-        met = open_bins.repartition(max(tasks, 1), "task").sortWithinPartitions("task", "length", "child")
+        smallest = fills.agg(F.min("length")).first()[0]
+        if smallest is None:
+            break
+        open_bins = fills.where(F.col("length") + smallest <= capacity)
+        meeting = max(-(-tasks // fan_in), -(-open_bins.count() // rows))
+        if meeting >= tasks:
+            break
+        tasks = meeting
+        met = (open_bins.select(F.col("bin").alias("child"), "length", F.pmod(F.xxhash64("bin"), F.lit(tasks)).alias("task"))
+               .repartition(tasks, "task").sortWithinPartitions("length", "child"))
         bins = written(_pack_tasks(met, capacity, level), "packed-bins")
         moved = bins.select("child", "bin", "place")
         if moves is None:
