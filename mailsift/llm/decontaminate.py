@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType
 
 from mailsift.llm.frames import column, small_batches, without, written
 from mailsift.session import ship_package
@@ -16,6 +17,8 @@ from mailsift.session import ship_package
 # A word is a run of ASCII letters and digits and of all characters beyond ASCII, with A-Z lower-cased.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+# Words of test items in one automaton, which the driver and every Python worker hold.
+MOST_WORDS = 1_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -28,34 +31,46 @@ class ItemAutomaton:
     A state stands for the word sequences that end at the same places of the items.  Reading a document word by word
     keeps the longest sequence that ends there and occurs in an item; if it has at least ``window`` words, the words
     lie in an occurrence of an item's window.  An item of fewer words is one window as a whole.
+
+    Most states have one way on and belong to one item.  Those live in arrays of numbers, and only what goes beyond that
+    in dictionaries, which keeps a state at some 40 bytes.
     """
 
     def __init__(self, items: list[tuple[object, str | None]], window: int = 10):
         self.window = window
         self.ids: dict[bytes, int] = {}
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        sequences = []
+        self.word, self.to, self.more = array("i", [-1]), array("i", [-1]), {0: {}}
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        self.names, sequences = [], []
         for item, text in items:
-            words = [self.ids.setdefault(w, len(self.ids)) for w in words_of(text)]
+            words = array("i", [self.ids.setdefault(w, len(self.ids)) for w in words_of(text)])
             if words:
-                sequences.append((item, words))
+                self.names.append(item)
+                sequences.append(words)
                 last = 0
                 for w in words:
                     last = self._extend(last, w)
-        self.items: dict[int, list] = {}
-        self.short: dict[int, list[tuple[int, object]]] = {}
-        for item, words in sequences:
+        # Per state: the one item whose window it holds, or all of them; short items by their state, with their length.
+        self.item = array("i", [-1]) * len(self.link)
+        self.shared: dict[int, list[int]] = {}
+        self.short: dict[int, list[tuple[int, int]]] = {}
+        for number, words in enumerate(sequences):
             size = min(window, len(words))
             state = at = 0
             for w in words:
                 state, at = self.step(state, at, w)
                 if at >= size:
-                    top = self._holding(state, size)
-                    found = self.items.setdefault(top, []) if size == window else self.short.setdefault(top, [])
-                    entry = item if size == window else (size, item)
-                    if entry not in found[-1:]:
-                        found.append(entry)
+                    self._claim(self._holding(state, size), number, size)
+
+    def _claim(self, state: int, number: int, size: int) -> None:
+        if size < self.window:
+            self.short.setdefault(state, []).append((size, number))
+        elif self.item[state] == -1:
+            self.item[state] = number
+        elif self.item[state] != number:
+            others = self.shared.setdefault(state, [])
+            if number not in others[-1:]:
+                others.append(number)
 
     def _holding(self, state: int, size: int) -> int:
         """The state of the last ``size`` words of a match that is in ``state``."""
@@ -63,58 +78,80 @@ class ItemAutomaton:
             state = self.link[state]
         return state
 
+    def _next(self, state: int, w: int) -> int | None:
+        if self.word[state] == w:
+            return self.to[state]
+        others = self.more.get(state)
+        return others.get(w) if others else None
+
+    def _connect(self, state: int, w: int, to: int) -> None:
+        if state and self.word[state] in (-1, w):
+            self.word[state], self.to[state] = w, to
+        else:
+            self.more.setdefault(state, {})[w] = to
+
     def _extend(self, last: int, w: int) -> int:
-        if w in self.next[last]:
-            old = self.next[last][w]
+        old = self._next(last, w)
+        if old is not None:
             return old if self.length[old] == self.length[last] + 1 else self._clone(last, w, old)
-        new = self._state({}, self.length[last] + 1, 0)
-        while last != -1 and w not in self.next[last]:
-            self.next[last][w] = new
+        new = self._state(self.length[last] + 1, 0)
+        while last != -1 and self._next(last, w) is None:
+            self._connect(last, w, new)
             last = self.link[last]
         if last != -1:
-            old = self.next[last][w]
+            old = self._next(last, w)
             self.link[new] = old if self.length[old] == self.length[last] + 1 else self._clone(last, w, old)
         return new
 
     def _clone(self, last: int, w: int, old: int) -> int:
-        copy = self._state(dict(self.next[old]), self.length[last] + 1, self.link[old])
+        copy = self._state(self.length[last] + 1, self.link[old])
+        self.word[copy], self.to[copy] = self.word[old], self.to[old]
+        if old in self.more:
+            self.more[copy] = dict(self.more[old])
         self.link[old] = copy
-        while last != -1 and self.next[last].get(w) == old:
-            self.next[last][w] = copy
+        while last != -1 and self._next(last, w) == old:
+            self._connect(last, w, copy)
             last = self.link[last]
         return copy
 
-    def _state(self, edges: dict[int, int], length: int, link: int) -> int:
-        self.next.append(edges)
+    def _state(self, length: int, link: int) -> int:
+        self.word.append(-1)
+        self.to.append(-1)
         self.length.append(length)
         self.link.append(link)
-        return len(self.next) - 1
+        return len(self.link) - 1
 
     def step(self, state: int, at: int, w: int) -> tuple[int, int]:
         """The longest match that ends with word ``w``, after a match of ``at`` words in ``state``."""
-        while state and w not in self.next[state]:
+        to = self._next(state, w)
+        while to is None and state:
             state = self.link[state]
             at = self.length[state]
-        return (self.next[state][w], at + 1) if w in self.next[state] else (0, 0)
+            to = self._next(state, w)
+        return (0, 0) if to is None else (to, at + 1)
 
     def matches(self, words: list[bytes]) -> tuple[list[list[int]], set]:
         """Merged spans ``[first word, end]`` of all window occurrences, and the items they belong to."""
         spans: list[list[int]] = []
-        found: set = set()
+        found: set[int] = set()
         state = at = 0
-        window, short, edges = self.window, self.short, self.next
+        window, short = self.window, self.short
+        only, to, from_root = self.word, self.to, self.more[0]
         for i, w in enumerate(map(self.ids.get, words)):
             if w is None:
                 state = at = 0
                 continue
-            step = edges[state].get(w)
-            if step is None:
-                state, at = self.step(state, at, w)
+            if not state:
+                state, at = from_root[w], 1
+            elif only[state] == w:
+                state, at = to[state], at + 1
             else:
-                state, at = step, at + 1
+                state, at = self.step(state, at, w)
             size = 0
             if at >= window:
-                found.update(self.items[self._holding(state, window)])
+                top = self._holding(state, window)
+                found.add(self.item[top])
+                found.update(self.shared.get(top, ()))
                 size = at
             if short:
                 top = state
@@ -129,7 +166,7 @@ class ItemAutomaton:
                 while spans and spans[-1][1] >= first:
                     first = min(first, spans.pop()[0])
                 spans.append([first, i + 1])
-        return spans, found
+        return spans, {self.names[n] for n in found}
 
 
 def _blocks(benchmark: DataFrame, item: str, text: str, most_words: int) -> Iterator[list[tuple[object, str]]]:
@@ -143,7 +180,7 @@ def _blocks(benchmark: DataFrame, item: str, text: str, most_words: int) -> Iter
 
 
 def find_benchmark_spans(df: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
-                         window: int = 10, most_words: int = 2_000_000) -> DataFrame:
+                         window: int = 10, most_words: int = MOST_WORDS) -> DataFrame:
     """Replace ``text`` by ``n_words``, ``spans`` (first word and end of each hit) and ``items`` (ids as strings).
 
     One map over the documents for each block of items; usually there is one block.  NULL texts have no words, and
@@ -204,33 +241,59 @@ def cut_spans(text: str, spans: list[list[int]]) -> str:
 
 
 def decontaminate(df: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
-                  window: int = 10, coverage: float = 0.8, most_words: int = 2_000_000) -> DataFrame:
+                  window: int = 10, coverage: float = 0.8, most_words: int = MOST_WORDS) -> DataFrame:
     """Cut every benchmark passage out of the texts and drop rows that are little else.
 
     A row whose hit words make up more than ``coverage`` of its words goes as a whole.  Cutting repeats until no window is
     left, as a cut can bring the parts of another passage together.  Rows without a hit stay as they are, NULL and
-    empty texts too.  Keeps the input's columns.
+    empty texts too.  Keeps the input's columns.  A benchmark of several blocks is searched as a whole before each cut,
+    so the texts do not depend on ``most_words``.
     """
-    spark = df.sparkSession
-    ship_package(spark)
+    ship_package(df.sparkSession)
+    blocks = _blocks(benchmark, item, item_text, most_words)
+    first = next(blocks)
+    second = next(blocks, None)
+    if second is None:
+        return _cut_all(df, text, df.sparkSession.sparkContext.broadcast(ItemAutomaton(first, window)), coverage)
+    # The row travels as one value, so no column of it clashes with what the search adds.
+    rows = df.select(F.struct(*[column(c) for c in df.columns]).alias("row"), column(text).cast("string").alias("text"), F.lit(True).alias("whole"))
+    clean = None
+    while True:
+        found = find_benchmark_spans(rows.withColumn("body", F.col("text")), benchmark, "text", item, item_text, window, most_words)
+        hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s[1] - s[0])
+        found = written(found.where(~F.col("whole") | (hit <= coverage * F.col("n_words"))), "benchmark-cuts")
+        done = found.where(F.size("spans") == 0).select("row", F.col("body").alias("text"))
+        clean = done if clean is None else clean.unionByName(done)
+        left = found.where(F.size("spans") > 0)
+        if left.isEmpty():
+            break
+        # Only texts that were cut are searched again, and they are no longer whole.
+        rows = left.select("row", cut_texts("body", "spans").alias("text"), F.lit(False).alias("whole"))
+    return clean.select(*[(F.col("text") if c == text else F.col("row")[c]).alias(c) for c in df.columns])
+
+
+@F.arrow_udf(StringType())
+def cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Every text without the words of its spans."""
+    return pa.array([cut_spans(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist(), strict=True)], pa.string())
+
+
+def _cut_all(df: DataFrame, text: str, shared, coverage: float) -> DataFrame:
     at, names = df.columns.index(text), df.columns
     rows = df.withColumn(text, column(text).cast("string"))
-    for n, block in enumerate(_blocks(benchmark, item, item_text, most_words)):
-        shared = spark.sparkContext.broadcast(ItemAutomaton(block, window))
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches):
-                texts = batch.column(at).to_pylist()
-                stays = [True] * len(texts)
-                for i, body in enumerate(texts):
-                    words = words_of(body)
-                    spans, _ = shared.value.matches(words)
-                    stays[i] = sum(end - first for first, end in spans) <= coverage * len(words)
-                    while spans and stays[i]:
-                        texts[i] = cut_spans(texts[i], spans)
-                        spans, _ = shared.value.matches(words_of(texts[i]))
-                columns = [pa.array(texts, pa.string()) if c == at else batch.column(c) for c in range(len(names))]
-                yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(stays, pa.bool_()))
-
-        rows = (written(rows, "decontaminated") if n else rows).mapInArrow(run, rows.schema)
-    return rows
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            texts = batch.column(at).to_pylist()
+            stays = [True] * len(texts)
+            for i, body in enumerate(texts):
+                words = words_of(body)
+                spans, _ = shared.value.matches(words)
+                stays[i] = sum(end - first for first, end in spans) <= coverage * len(words)
+                while spans and stays[i]:
+                    texts[i] = cut_spans(texts[i], spans)
+                    spans, _ = shared.value.matches(words_of(texts[i]))
+            columns = [pa.array(texts, pa.string()) if c == at else batch.column(c) for c in range(len(names))]
+            yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(stays, pa.bool_()))
+
+    return rows.mapInArrow(run, rows.schema)
