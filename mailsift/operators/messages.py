@@ -157,10 +157,10 @@ def body_plain_first(threads: DataFrame) -> DataFrame:
     )
 
 
-def thread_rows(threads: DataFrame, now_ntz: Column) -> DataFrame:
+def thread_rows(threads: DataFrame, now_ntz: Column, keep: list[str] | None = None) -> DataFrame:
     """Email rows built from each thread's first message, as the sync stores them.
 
-    ``now_ntz`` (TIMESTAMP_NTZ) replaces a missing or unparseable Date.
+    ``now_ntz`` (TIMESTAMP_NTZ) replaces a missing or unparseable Date; the columns in ``keep`` pass through.
     """
     m = F.col("messages")[0]
     h = m["payload"]["headers"]
@@ -171,12 +171,14 @@ def thread_rows(threads: DataFrame, now_ntz: Column) -> DataFrame:
         F.coalesce(parse_rfc2822_wallclock(header_last(h, "date")), now_ntz).alias("date"),
         m["snippet"].alias("snippet"),
         body_text(m["payload"]).alias("body"),
+        *(keep or []),
     )
     return base.select(
         "thread_id", "sender", "subject", "date", "snippet",
         F.concat(F.lit("Subject: "), F.col("subject"), F.lit("\nSender: "), F.col("sender"),
                  F.lit("\n\n"), F.col("body")).alias("full_text"),
         F.col("body").alias("raw_body"),
+        *(keep or []),
     )
 
 

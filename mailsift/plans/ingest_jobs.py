@@ -12,7 +12,7 @@ from mailsift.operators import archive, merge, messages, selection
 from mailsift.plans.workspace import DEFAULT_NOW, Workspace, ntz_literal, ts_literal
 from mailsift.sources.mbox import read_mbox_files
 from mailsift.sources.tables import EMAIL_COLUMNS, emails_table, read_table, table_path
-from mailsift.sources.threads import read_thread_export, split_json_export
+from mailsift.sources.threads import parse_documents, read_document_lines, read_thread_export
 
 
 def _threads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,18 +159,28 @@ def import_threads_into(emails: DataFrame, threads: DataFrame, now: datetime) ->
 
 def import_thread_export(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Parse exported threads and upsert them; publish the new email snapshot."""
-    return _import_threads(_threads(spark, tables_dir), tables_dir, Workspace(spark, "import_thread_export"), now)
+    threads = _threads(spark, tables_dir)
+    ws = Workspace(spark, "import_thread_export")
+    ws.log("quarantine", messages.rejected_threads(threads))
+    merged = import_threads_into(emails_table(spark, tables_dir), threads, now)
+    return ws.publish("emails", merged.select(*EMAIL_COLUMNS))
+
+
+def import_thread_documents(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Upsert delivered thread documents (JSON text); of a thread's documents the one delivered last counts."""
+    return _import_documents(read_table(spark, tables_dir, "thread_deliveries"), "delivery_id", tables_dir, "import_thread_documents", now)
 
 
 def import_thread_files(spark: SparkSession, tables_dir: str, files: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """The thread import from JSON-lines files; lines that are no JSON go to quarantine as well."""
-    ws = Workspace(spark, "import_thread_files")
-    threads, broken = split_json_export(read_thread_export(spark, files, fmt="json"), ws.table("parsed"))
-    ws.log("quarantine", broken)
-    return _import_threads(threads, tables_dir, ws, now)
+    """The same import from files with one document per line; later files (by name) and later lines win."""
+    return _import_documents(read_document_lines(spark, files), "delivery", tables_dir, "import_thread_files", now)
 
 
-def _import_threads(threads: DataFrame, tables_dir: str, ws: Workspace, now: datetime) -> DataFrame:
-    ws.log("quarantine", messages.rejected_threads(threads))
-    merged = import_threads_into(emails_table(ws.spark, tables_dir), threads, now)
+def _import_documents(documents: DataFrame, order: str, tables_dir: str, job: str, now: datetime) -> DataFrame:
+    ws = Workspace(documents.sparkSession, job)
+    threads, rejects = parse_documents(documents, ws.table("parsed"), order)
+    ws.log("quarantine", rejects)
+    # Texts are taken out of the documents first, so that only email rows are shuffled to find the last of each thread.
+    rows = messages.thread_rows(threads, ntz_literal(now), keep=[order])
+    merged = merge.upsert_emails(emails_table(ws.spark, tables_dir), rows, ts_literal(now), order_col=order)
     return ws.publish("emails", merged.select(*EMAIL_COLUMNS))

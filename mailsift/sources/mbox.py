@@ -11,13 +11,21 @@ from __future__ import annotations
 import base64
 import codecs
 import email
+import fnmatch
+import io
 import quopri
 import re
+from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from mailsift.session import ship_package
 
 PARSED_TYPE = T.StructType([
     T.StructField("message_id", T.StringType()),
@@ -141,24 +149,91 @@ def parse_records(raw: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[f.name for f in PARSED_TYPE.fields])
 
 
-def read_mbox_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw mbox files to ``(record_id, archive, byte_offset, raw)`` records.
+# Bytes of an mbox file that one task reads.
+SPLIT_BYTES = 128 * 1024 * 1024
+
+
+def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    """The filesystem of a path or URL, and the path on it."""
+    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path.removeprefix("file:"))
+
+
+def messages_between(file: BinaryIO, start: int, end: int) -> Iterator[tuple[int, bytes]]:
+    """Offset and bytes of every message of an mbox file whose ``From `` line starts from ``start`` to before ``end``.
+
+    A message goes on past ``end`` up to the next ``From `` line, and leaves out the line break before that line or at the
+    end of the file.  Text before the first message belongs to none.
+    """
+    at = start
+    if start:
+        file.seek(start - 1)
+        at += len(file.readline()) - 1
+    first, lines = None, []
+    for line in file:
+        if line.startswith(b"From "):
+            if first is not None:
+                yield first, b"".join(lines).removesuffix(b"\n")
+            first, lines = (at, []) if at < end else (None, [])
+        if first is not None:
+            lines.append(line)
+        elif at >= end:
+            return
+        at += len(line)
+    if first is not None:
+        yield first, b"".join(lines).removesuffix(b"\n")
+
+
+class _Range(InputPartition):
+    def __init__(self, path: str, start: int, end: int):
+        self.path, self.start, self.end = path, start, end
+
+
+class _MboxReader(DataSourceReader):
+    def __init__(self, path: str, split_bytes: int):
+        self.path, self.split_bytes = path, split_bytes
+
+    def partitions(self) -> list[_Range]:
+        store, path = _filesystem(self.path)
+        found = store.get_file_info(path)
+        if found.type == fs.FileType.Directory:
+            files = store.get_file_info(fs.FileSelector(path, recursive=True))
+        elif found.type == fs.FileType.File:
+            files = [found]
+        else:
+            folder, pattern = path.rsplit("/", 1)
+            files = [f for f in store.get_file_info(fs.FileSelector(folder)) if fnmatch.fnmatchcase(f.base_name, pattern)]
+        mail = [f for f in files if f.type == fs.FileType.File and not f.base_name.startswith(("_", "."))]
+        return [_Range(f.path, at, at + self.split_bytes) for f in mail for at in range(0, f.size, self.split_bytes)] or [_Range("", 0, 0)]
+
+    def read(self, part: _Range) -> Iterator[tuple[str, int, bytes]]:
+        if part.path:
+            store, _ = _filesystem(self.path)
+            with io.BufferedReader(store.open_input_file(part.path), 1 << 20) as file:
+                for at, raw in messages_between(file, part.start, part.end):
+                    yield part.path, at, raw
+
+
+class MboxFiles(DataSource):
+    """Spark source ``mbox``: the messages of a file, a folder or a pattern, in byte ranges of ``splitBytes``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "mbox"
+
+    def schema(self) -> str:
+        return "archive string, byte_offset bigint, raw binary"
+
+    def reader(self, schema: T.StructType) -> DataSourceReader:
+        return _MboxReader(self.options["path"], int(self.options.get("splitBytes", SPLIT_BYTES)))
+
+
+def read_mbox_files(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Raw mbox files to ``(record_id, archive, byte_offset, raw)`` records, ``From `` line included.
 
-    Records are split on the ``\\nFrom `` separator by Spark's text reader,
-    which splits large files across tasks and keeps a record that crosses a
-    split whole.  The separator is consumed, so every record after the first
-    of a file gets its ``From `` prefix back.  Bytes that are not UTF-8 are
-    kept: the text is turned back into binary before parsing.  The byte
-    offset is not exposed by the text reader; records are numbered in file
-    order instead, which is the order a later record replaces an earlier one.
+    Large files are read by several tasks, whose ranges never change the records.  The files must lie where the executors
+    can open them: a shared folder or a store that Arrow knows.
     """
-    lines = (
-        spark.read.option("lineSep", "\nFrom ").option("wholetext", "false").text(path)
-        .select(F.input_file_name().alias("archive"), F.col("value"),
-                F.monotonically_increasing_id().alias("byte_offset"))
-    )
-    raw = F.when(F.col("value").startswith("From "), F.col("value")) \
-        .otherwise(F.concat(F.lit("From "), F.col("value")))
-    return lines.where(F.length("value") > 0).select(
-        F.xxhash64("archive", "byte_offset").alias("record_id"),
-        "archive", "byte_offset", raw.cast("binary").alias("raw"))
+    ship_package(spark)
+    spark.dataSource.register(MboxFiles)
+    found = spark.read.format("mbox").option("splitBytes", split_bytes).load(path)
+    return found.select(F.xxhash64("archive", "byte_offset").alias("record_id"), "archive", "byte_offset", "raw")

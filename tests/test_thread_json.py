@@ -1,41 +1,89 @@
-"""Thread exports read as JSON lines give the same rows as the parquet copy; bad lines are quarantined."""
+"""Thread documents read as JSON text give the rows of the parquet copy; unusable ones are set aside with a reason."""
 
 import base64
 import json
 import os
-import tempfile
-from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from mailsift.operators import messages
-from mailsift.sources.store import SnapshotTable
-from mailsift.sources.threads import read_thread_export, split_json_export
-
-
-def test_json_export_round_trip(spark, sf001):
-    parquet = read_thread_export(spark, os.path.join(sf001, "threads.parquet"))
-    folder = tempfile.mkdtemp(prefix="threads-json-")
-    parquet.write.mode("overwrite").json(os.path.join(folder, "export"))
-    with open(os.path.join(folder, "export", "zz-broken.json"), "w") as fh:
-        fh.write('{"id": "broken", "messages": [\n')  # a cut-off line, made up for the test
-    raw = read_thread_export(spark, os.path.join(folder, "export"), fmt="json")
-    good, rejects = split_json_export(raw, SnapshotTable(spark, os.path.join(folder, "parsed")))
-    now = F.to_timestamp_ntz(F.lit(datetime(2027, 1, 1).strftime("%Y-%m-%d %H:%M:%S")))
-    want = sorted(map(tuple, messages.thread_rows(parquet, now).collect()), key=repr)
-    got = sorted(map(tuple, messages.thread_rows(good, now).collect()), key=repr)
-    assert got == want
-    assert [tuple(r) for r in rejects.select("source", "reason").collect()] == [("thread", "unparseable")]
-
-
-def test_text_below_the_third_level_is_read(spark, tmp_path):
-    def text(words):   # mail made up for the test
-        return {"mimeType": "text/plain", "body": {"data": base64.urlsafe_b64encode(words.encode()).decode()}}
-
-    def multipart(kind, *parts):
-        return {"mimeType": f"multipart/{kind}", "parts": list(parts)}
-
-    payload = multipart("mixed", multipart("related", multipart("alternative", text("one"), multipart("mixed", text("two"))), text("three")), text("four"))
-    (tmp_path / "export.json").write_text(json.dumps({"id": "t", "messages": [{"id": "m", "payload": payload}]}) + "\n")
-    threads = read_thread_export(spark, str(tmp_path / "export.json"), fmt="json")
-    assert [r["body"] for r in messages.body_plain_first(threads).collect()] == ["one\ntwo\nthree\nfour"]
+from mailsift.plans import ingest_jobs
+from mailsift.plans.workspace import DEFAULT_NOW, Workspace, ntz_literal
+from mailsift.sources.tables import EMAIL_COLUMNS
+from mailsift.sources.threads import parse_documents, read_document_lines, read_thread_export
+
+# Documents made up for the tests, good and broken.
+BROKEN = [('{"id": "cut", "messages": [', "unparseable"), ("", "unparseable"), (None, "unparseable"), ("null", "no_thread_id"),
+          ('{"error": {"code": 404}}', "no_thread_id"), ('{"id": 7, "messages": [{}]}', "no_thread_id"), ("[]", "no_thread_id"),
+          ('{"id": "empty", "messages": []}', "no_messages"), ('{"id": "none"}', "no_messages")]
+
+
+def text(words, kind="plain"):
+    return {"mimeType": f"text/{kind}", "body": {"data": base64.urlsafe_b64encode(words.encode()).decode()}}
+
+
+def multipart(kind, *parts):
+    return {"mimeType": f"multipart/{kind}", "parts": list(parts)}
+
+
+def thread(key, payload, **fields):
+    return json.dumps({"id": key, "messages": [{"id": f"{key}-1", "payload": payload, **fields}], "unknown": [1]})
+
+
+def test_documents_give_the_rows_of_the_table(spark, sf001):
+    table = read_thread_export(spark, os.path.join(sf001, "threads.parquet"))
+    documents = table.select("id", F.to_json(F.struct(*table.columns)).alias("document"))
+    good, rejects = parse_documents(documents.withColumnRenamed("id", "key"), Workspace(spark, "test").table("parsed"), "key")
+    now = ntz_literal(DEFAULT_NOW)
+    want = sorted(map(tuple, messages.thread_rows(table, now).na.fill("", ["snippet"]).collect()), key=repr)
+    assert sorted(map(tuple, messages.thread_rows(good, now).collect()), key=repr) == want
+    assert {r["reason"] for r in rejects.collect()} <= {"no_messages"}
+
+
+def test_text_at_any_depth_and_reasons(spark):
+    deep = text("six")
+    for kind in ("alternative", "related", "mixed", "related", "mixed"):
+        deep = multipart(kind, deep, text(kind))
+    rows = [(1, thread("deep", deep)), *[(i + 2, d) for i, (d, _) in enumerate(BROKEN)]]
+    good, rejects = parse_documents(spark.createDataFrame(rows, "delivery_id long, document string"), Workspace(spark, "test").table("parsed"))
+    assert [r["body"] for r in messages.body_plain_first(good).collect()] == ["six\nalternative\nrelated\nmixed\nrelated\nmixed"]
+    assert sorted(r["reason"] for r in rejects.collect()) == sorted(reason for _, reason in BROKEN)
+
+
+@pytest.fixture
+def tables(spark, tmp_path):
+    """Two stored mails and deliveries in which one thread comes three times, the second time with a newer text."""
+    stored = [("a", "ann", "old", None, None, "old text", "old text", "Work", 0.5, None, None, None),
+              ("z", "zoe", "kept", None, None, "kept", "kept", None, None, "", None, None)]
+    schema = ("thread_id string, sender string, subject string, date timestamp_ntz, snippet string, full_text string, raw_body string, "
+              "ai_category string, ai_confidence double, manual_category string, created_at timestamp, updated_at timestamp")
+    spark.createDataFrame(stored, schema).write.parquet(str(tmp_path / "emails.parquet"))
+    rows = [(5, thread("a", text("newest"), snippet="s")), (3, thread("a", text("older"))), (4, thread("b", text("<p>b &amp; c</p>", "html"))),
+            (1, thread("a", text("first"))), (9, '{"id": "a", "messages": []}')]
+    spark.createDataFrame(rows, "delivery_id long, document string").write.parquet(str(tmp_path / "thread_deliveries.parquet"))
+    return tmp_path
+
+
+def test_import_keeps_the_last_accepted_document(spark, tables):
+    once = ingest_jobs.import_thread_documents(spark, str(tables))
+    assert once.columns == EMAIL_COLUMNS
+    got = {r["thread_id"]: r for r in once.collect()}
+    assert set(got) == {"a", "b", "z"} and got["z"]["full_text"] == "kept"
+    assert got["a"]["full_text"] == "Subject: No Subject\nSender: Unknown Sender\n\nnewest" and got["a"]["ai_category"] == "Work"
+    assert got["b"]["raw_body"] == "b & c" and got["b"]["snippet"] == ""
+    again = tables / "again"
+    once.write.parquet(str(again / "emails.parquet"))
+    spark.read.parquet(str(tables / "thread_deliveries.parquet")).write.parquet(str(again / "thread_deliveries.parquet"))
+    assert sorted(map(repr, ingest_jobs.import_thread_documents(spark, str(again)).collect())) == sorted(map(repr, got.values()))
+
+
+def test_later_files_and_lines_win(spark, tables):
+    files = tables / "files"
+    files.mkdir()
+    (files / "1.json").write_text("\n".join([thread("a", text("one")), thread("a", text("two")), thread("b", text("three")), ""]))
+    (files / "2.json").write_text(thread("b", text("four")) + "\n\n" + "broken")
+    lines = read_document_lines(spark, str(files))
+    assert lines.count() == 5
+    got = {r["thread_id"]: r["raw_body"] for r in ingest_jobs.import_thread_files(spark, str(tables), str(files)).collect()}
+    assert got == {"a": "two", "b": "four", "z": "kept"}
