@@ -64,6 +64,32 @@ def first_found(text: Column, patterns: dict[int, str]) -> Column:
     return find(text)
 
 
+def all_found(text: Column, patterns: dict[int, str]) -> Column:
+    """ARRAY<INT> of all numbers whose pattern occurs in ``text``, ascending; none for a NULL text.
+
+    An empty pattern occurs in every text.
+    """
+    numbers: dict[str, list[int]] = {}
+    for i, pattern in patterns.items():
+        numbers.setdefault(pattern, []).append(i)
+    always = numbers.pop("", [])
+    key = tuple(numbers)
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def find(texts: pd.Series) -> pd.Series:
+        automaton = _automaton(key) if key and ahocorasick is not None else None
+        out = []
+        for s in texts:
+            if s is None:
+                out.append([])
+                continue
+            found = {key[i] for _, i in automaton.iter(s)} if automaton is not None and s else {k for k in key if k in s}
+            out.append(sorted([*always, *(n for k in found for n in numbers[k])]))
+        return pd.Series(out)
+
+    return find(text)
+
+
 def terms_found(text: Column, terms: list[str]) -> Column:
     """ARRAY<STRING> of the ``terms`` occurring in ``text`` as substrings, in term order.
 

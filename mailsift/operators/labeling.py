@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.operators.selection import label_budget, select_unlabeled
+from mailsift.sources.files import read_file, write_file
 
 # The categories the labelling model may answer with, in the order they are offered.
 OFFERED_CATEGORIES = [
@@ -77,27 +78,41 @@ def request_payloads(requests: DataFrame) -> DataFrame:
 
 
 def call_labeler(payloads: DataFrame, labeler: Callable[[str], tuple[int, str | None]],
-                 waits: tuple[float, ...] = RETRY_WAITS, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+                 waits: tuple[float, ...] = RETRY_WAITS, max_attempts: int = MAX_ATTEMPTS, journal: str | None = None) -> DataFrame:
     """Send each request batch to ``labeler`` and log every attempt.
 
     ``labeler(request_json)`` returns ``(status, reply_text)``.  A 503 waits
     and retries, an unusable 200 reply retries at once, any other status ends
     the batch.  The number of partitions caps how many calls run at once.
-    Callers store the log before using it, so replies are paid for once.
+    Attempts count from 1, or from the payload's column ``attempt``.
+
+    Each reply is written to the folder ``journal`` as it arrives, before the next call is made.  A run that is started again
+    with the same folder, or a task that Spark repeats, takes the replies it finds there and makes only the calls that are
+    missing.
     """
+    def call(batch_id: int, attempt: int, request: str) -> dict:
+        place = f"{journal}/{batch_id}-{attempt}.json"
+        saved = read_file(place) if journal else None
+        if saved is not None:
+            return json.loads(saved)
+        try:
+            status, reply = labeler(request)
+        except Exception:
+            status, reply = 500, None
+        made = {"status": int(status), "reply": reply if status == 200 else None, "replied_at": datetime.now(timezone.utc).isoformat()}
+        if journal:
+            write_file(place, json.dumps(made).encode())
+        return made
+
     def run(pdf_iter):
         for pdf in pdf_iter:
             rows = []
             for rec in pdf.itertuples(index=False):
-                for attempt in range(1, max_attempts + 1):
-                    try:
-                        status, reply = labeler(rec.request)
-                    except Exception:
-                        status, reply = 500, None
-                    rows.append({"batch_id": rec.batch_id, "attempt": attempt,
-                                 "requested_ids": list(rec.requested_ids), "status": int(status),
-                                 "reply": reply if status == 200 else None,
-                                 "replied_at": datetime.now(timezone.utc)})
+                for attempt in range(getattr(rec, "attempt", 1), max_attempts + 1):
+                    made = call(rec.batch_id, attempt, rec.request)
+                    status, reply = made["status"], made["reply"]
+                    rows.append({"batch_id": rec.batch_id, "attempt": attempt, "requested_ids": list(rec.requested_ids), "status": status,
+                                 "reply": reply, "replied_at": datetime.fromisoformat(made["replied_at"])})
                     if status == 200 and reply_is_usable_text(reply):
                         break
                     if status == 503 and attempt <= len(waits):
@@ -247,6 +262,24 @@ def accepted_predictions(replies: DataFrame) -> DataFrame:
     ).select("thread_id", "__p.category", "__p.confidence")
 
 
+def still_to_ask(requests: DataFrame, replies: DataFrame, emails: DataFrame) -> DataFrame:
+    """The mail that a stopped labelling run must still ask about: (thread_id, batch_id, run_id, attempt, position).
+
+    A request is finished once it has a usable reply, a status that is not worth another call, or all its attempts.  Of the
+    other requests' mail, what has any label by now is left out.  Mail named in several of them is asked about in the lowest
+    batch only.  ``attempt`` is the number of the next call, ``position`` the mail's place in the request.
+    """
+    usable = reply_results(replies).where(F.col("results").isNotNull()).select("batch_id", "attempt", F.lit(True).alias("usable"))
+    ended = F.col("usable").isNotNull() | ~F.col("status").isin(200, 503) | (F.col("attempt") >= MAX_ATTEMPTS)
+    state = replies.join(usable, ["batch_id", "attempt"], "left").groupBy("batch_id").agg(
+        F.max("attempt").alias("last"), F.bool_or(ended).alias("finished"))
+    waiting = requests.join(state, "batch_id", "left").where(~F.coalesce("finished", F.lit(False))).select(
+        "batch_id", "run_id", (F.coalesce("last", F.lit(0)) + 1).alias("attempt"), F.posexplode("requested_ids").alias("position", "thread_id"))
+    first = waiting.groupBy("thread_id").agg(F.min(F.struct("batch_id", "run_id", "attempt", "position")).alias("request"))
+    open_mail = emails.where(F.col("ai_category").isNull() & F.col("manual_category").isNull()).select("thread_id")
+    return first.join(open_mail, "thread_id", "left_semi").select("thread_id", "request.*")
+
+
 class RuleLabeler:
     """An offline labeller that answers requests with an ordered rule list.
 

@@ -110,3 +110,24 @@ def classify_by_rules(emails: DataFrame, rules: DataFrame, text_col: str = "full
                        for r in rows]).cast("array<struct<category:string,priority:int>>")
     hit = F.get(listed, F.col("__rule"))
     return found.select("thread_id", hit["category"].alias("category"), hit["priority"].alias("priority"))
+
+
+def rule_coverage(emails: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule of an ordered list: mails it matches, mails it decides, and how many of those have a label or the same one.
+
+    A rule decides the mails that no rule before it matches.  Every mail is searched once for all patterns; only the numbers
+    of the matching rules are counted, per task first.
+    """
+    rows = collect_rules(rules, ["priority", "field", "pattern", "category"], ["priority", "field", "pattern"])
+    texts = {"sender": F.lower(F.col("sender")), "body": F.lower(F.col("full_text"))}
+    found = [terms.all_found(text, {i: r["pattern"] for i, r in enumerate(rows) if r["field"] == field}) for field, text in texts.items()]
+    hits = emails.select(F.coalesce("manual_category", "ai_category").alias("known"), F.array_sort(F.concat(*found)).alias("found")).select(
+        "known", F.posexplode("found").alias("place", "rule"))
+    category = F.get(F.array(*[F.lit(r["category"]) for r in rows]).cast("array<string>"), F.col("rule"))
+    decided = F.col("place") == 0
+    counts = hits.groupBy("rule").agg(
+        F.count("*").alias("matched"), F.count_if(decided).alias("decided"), F.count_if(decided & F.col("known").isNotNull()).alias("labelled"),
+        F.count_if(decided & (F.col("known") == category)).alias("agreed"))
+    listed = emails.sparkSession.createDataFrame([(i, r["priority"]) for i, r in enumerate(rows)], "rule int, priority int")
+    return listed.join(counts, "rule", "left").select(
+        "priority", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("matched", "decided", "labelled", "agreed")])

@@ -40,33 +40,51 @@ def merge_label_predictions(spark: SparkSession, tables_dir: str,
     return Workspace(spark, "merge_label_predictions").publish("emails", merged)
 
 
+def _labeler(spark: SparkSession, tables_dir: str, labeler):
+    """The given labeller, or one that answers offline from the hand-kept rule list."""
+    return labeler or labeling.RuleLabeler.from_table(read_table(spark, tables_dir, "filter_rules"))
+
+
 def teach(spark: SparkSession, tables_dir: str, labeler=None, target: int = 2000, batch_size: int = 10,
-          now: datetime = DEFAULT_NOW, folder: str | None = None, save_every: int = 50, concurrency: int = 8) -> DataFrame:
+          now: datetime = DEFAULT_NOW, folder: str | None = None, concurrency: int = 8) -> DataFrame:
     """Label unlabelled mail up to ``target`` with an external labeller and store the results.
 
-    Requests are stored first, every call attempt is logged, and only
-    accepted judgements reach the email table.  Without a labeller the
-    offline rule labeller answers, built from the hand-kept rule list.
-
-    Replies are stored after every ``save_every`` batches, of which ``concurrency`` are sent at a time.  A run that is
-    given a ``folder`` (shared by the cluster) can be stopped and started again: it repeats no stored call.
+    Requests are stored first, every reply is stored as it arrives, and only accepted judgements reach the email table.
+    ``concurrency`` batches are sent at a time.  Without a labeller the offline rule labeller answers.  A run that is
+    given a ``folder`` (shared by the cluster) can be stopped and started again: it repeats no answered call.
     """
     ws = Workspace(spark, "teach", folder)
     emails = emails_table(spark, tables_dir)
-    if labeler is None:
-        labeler = labeling.RuleLabeler.from_table(read_table(spark, tables_dir, "filter_rules"))
     # Each table is written once under a fixed version; a restarted run reads it back.
     requests = ws.publish("requests", labeling.label_requests(emails, target, batch_size), 0)
     payloads = ws.publish("payloads", labeling.request_payloads(requests), 0)
-    last = payloads.agg(F.max("batch_id")).first()[0] or 0
-    for part in range(last // save_every + 1):
-        batches = payloads.where(F.floor(F.col("batch_id") / save_every) == part).repartition(concurrency)
-        ws.publish("label_replies", labeling.call_labeler(batches, labeler), part)
-    replies = spark.read.parquet(ws.path("label_replies")).drop("v")
+    replies = ws.publish("label_replies", labeling.call_labeler(
+        payloads.repartition(concurrency), _labeler(spark, tables_dir, labeler), journal=ws.path("calls")), 0)
     preds = labeling.accepted_predictions(replies)
     return ws.publish("emails", merge.merge_predictions(emails, preds, ts_literal(now)), 0)
 
 
+def resume_teach(spark: SparkSession, tables_dir: str, labeler=None, now: datetime = DEFAULT_NOW,
+                 folder: str | None = None, concurrency: int = 8) -> DataFrame:
+    """Go on with stopped labelling runs from their stored requests and replies; returns the mail that was asked about.
+
+    Judgements received so far are stored first.  Then the labeller is called for the mail that still has no label, and what
+    it answers is logged and stored in the next snapshot of the email table.
+    """
+    ws = Workspace(spark, "resume_teach", folder)
+    replies = read_table(spark, tables_dir, "label_replies")
+    emails = ws.publish("emails", merge.merge_predictions(
+        emails_table(spark, tables_dir), labeling.accepted_predictions(replies), ts_literal(now)), 0)
+    asked = ws.publish("asked", labeling.still_to_ask(read_table(spark, tables_dir, "teach_requests"), replies, emails), 0)
+    requests = emails.join(asked, "thread_id").select(F.col("batch_id").alias("batch_no"), "position", "thread_id", "sender", "subject", "snippet",
+                                                      F.substring(F.coalesce("full_text", F.lit("")), 1, labeling.REQUEST_TEXT_CHARS).alias("text"))
+    payloads = ws.publish("payloads", labeling.request_payloads(requests).join(asked.select("batch_id", "attempt").distinct(), "batch_id"), 0)
+    answers = ws.publish("label_replies", labeling.call_labeler(
+        payloads.repartition(concurrency), _labeler(spark, tables_dir, labeler), journal=ws.path("calls")), 0)
+    ws.publish("emails", merge.merge_predictions(emails, labeling.accepted_predictions(answers), ts_literal(now)), 1)
+    return asked.select("thread_id", "batch_id", "run_id", F.col("attempt").cast("int").alias("attempt"))
+
+
 def teach_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each labelling run sent, got back and could use."""
     return labeling.teach_outcomes(read_table(spark, tables_dir, "teach_requests"), read_table(spark, tables_dir, "label_replies"))

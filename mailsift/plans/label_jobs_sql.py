@@ -14,7 +14,7 @@ FROM picked WHERE i < (SELECT n FROM budget)
 """
 
 
-_OFFERED = ", ".join("'" + c + "'" for c in [
+OFFERED = ", ".join("'" + c + "'" for c in [
     "Personal/Non-Promotional", "People/Family", "Finance/Banking", "Finance/Investments",
     "Insurance/General", "Insurance/Car & Home", "Shopping/Auctions", "Shopping/Marketplace",
     "Shopping/Imports", "Shopping/Delivery Updates", "Shopping/Orders & Receipts",
@@ -22,7 +22,7 @@ _OFFERED = ", ".join("'" + c + "'" for c in [
     "Travel/Transportation", "Surveys/Feedback", "Newsletters/Digests", "Home/Utilities",
     "Other/Review"])
 
-_USABLE = """
+USABLE_REPLIES = """
 log AS (SELECT DISTINCT ON (batch_id, attempt) * FROM label_replies ORDER BY batch_id, attempt),
 ok AS (SELECT * FROM log WHERE status = 200 AND reply IS NOT NULL),
 c AS (
@@ -41,7 +41,7 @@ usable AS (
     AND json_type(doc, '$.results') = 'ARRAY')
 """
 
-PARSE_LABEL_REPLIES_SQL = "WITH " + _USABLE + """,
+PARSE_LABEL_REPLIES_SQL = "WITH " + USABLE_REPLIES + """,
 items AS (
   SELECT batch_id, attempt, requested_ids, unnest(json_extract(doc, '$.results[*]')) AS item,
          generate_subscripts(json_extract(doc, '$.results[*]'), 1) AS pos
@@ -55,9 +55,9 @@ SELECT batch_id, attempt, thread_id, category, confidence, reason FROM typed
 WHERE t = 'OBJECT' AND thread_id IS NOT NULL AND confidence IS NOT NULL
   AND list_contains(requested_ids, thread_id) AND category IN ({offered})
 QUALIFY row_number() OVER (PARTITION BY batch_id, attempt, thread_id ORDER BY pos DESC) = 1
-""".replace("{offered}", _OFFERED)
+""".replace("{offered}", OFFERED)
 
-LABELER_OUTCOMES_SQL = "WITH " + _USABLE + """,
+LABELER_OUTCOMES_SQL = "WITH " + USABLE_REPLIES + """,
 per AS (
   SELECT l.batch_id, l.attempt, l.status, u.batch_id IS NOT NULL AS good
   FROM log l LEFT JOIN usable u ON u.batch_id = l.batch_id AND u.attempt = l.attempt)
@@ -67,3 +67,22 @@ SELECT batch_id, count(DISTINCT attempt)::INTEGER AS attempts,
        arg_max(status, attempt)::INTEGER AS last_status
 FROM per GROUP BY batch_id
 """
+
+ACCEPTED_JUDGEMENTS = USABLE_REPLIES + """,
+judged AS (""" + PARSE_LABEL_REPLIES_SQL.replace("WITH " + USABLE_REPLIES + ",", "WITH") + """),
+used AS (SELECT batch_id, min(attempt) AS attempt FROM usable GROUP BY batch_id),
+accepted AS (SELECT thread_id, arg_max(category, batch_id) AS category FROM judged JOIN used USING (batch_id, attempt) GROUP BY thread_id)
+"""
+
+RESUME_TEACH_SQL = "WITH " + ACCEPTED_JUDGEMENTS + """,
+state AS (
+  SELECT batch_id, max(l.attempt) AS last, bool_or(u.attempt IS NOT NULL OR l.status NOT IN (200, 503) OR l.attempt >= 4) AS finished
+  FROM log l LEFT JOIN usable u USING (batch_id, attempt) GROUP BY batch_id),
+waiting AS (
+  SELECT batch_id, run_id, coalesce(last, 0) + 1 AS attempt, unnest(requested_ids) AS thread_id
+  FROM teach_requests LEFT JOIN state USING (batch_id) WHERE NOT coalesce(finished, false))
+SELECT DISTINCT ON (thread_id) thread_id, batch_id, run_id, attempt::INTEGER AS attempt
+FROM waiting JOIN emails USING (thread_id)
+WHERE ai_category IS NULL AND manual_category IS NULL AND thread_id NOT IN (SELECT thread_id FROM accepted)
+ORDER BY thread_id, batch_id
+"""

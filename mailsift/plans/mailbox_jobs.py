@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.operators import mailbox as mb
-from mailsift.plans.workspace import Workspace
-from mailsift.sources.tables import emails_table, read_table
+from mailsift.operators.labeling import OFFERED_CATEGORIES
+from mailsift.plans.workspace import DEFAULT_NOW, Workspace, ts_literal
+from mailsift.sources.tables import EMAIL_COLUMNS, emails_table, read_table
 
 
 def mailbox_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +78,25 @@ def clean_mailbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws.report("clean", purged.agg(F.count(F.lit(1)).cast("bigint").alias("labels_deleted")).crossJoin(
         ws.read_log("actions").agg(F.count(F.lit(1)).cast("bigint").alias("marked_read"))))
     return ws.publish("mailbox", nxt)
+
+
+def relabel_mailbox(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label every message with the stored category of its thread and drop outdated category labels; returns the changes."""
+    ws = Workspace(spark, "relabel_mailbox")
+    nxt, changes, catalog = mb.relabel(read_table(spark, tables_dir, "mailbox"), emails_table(spark, tables_dir),
+                                       read_table(spark, tables_dir, "label_catalog"))
+    ws.publish("mailbox", nxt)
+    ws.publish("label_catalog", catalog)
+    return ws.publish("changes", changes)
+
+
+def adopt_corrections(spark: SparkSession, tables_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Take categories that people set in the mailbox over as manual categories; publish the email table and the corrections."""
+    ws = Workspace(spark, "adopt_corrections")
+    emails = emails_table(spark, tables_dir)
+    found = ws.publish("corrections", mb.corrections(read_table(spark, tables_dir, "mailbox"), read_table(spark, tables_dir, "label_catalog"),
+                                                     emails, OFFERED_CATEGORIES)).select("thread_id", "new")
+    joined = emails.join(found, "thread_id", "left")
+    new = {"manual_category": F.coalesce("new", "manual_category"),
+           "updated_at": F.when(F.col("new").isNotNull(), ts_literal(now)).otherwise(F.col("updated_at"))}
+    return ws.publish("emails", joined.select(*[new.get(c, F.col(c)).alias(c) for c in EMAIL_COLUMNS]))

@@ -1,5 +1,7 @@
 """DuckDB SQL stating the expected rows of the mailbox jobs."""
 
+from mailsift.plans.label_jobs_sql import OFFERED
+
 MAILBOX_SEARCH_SQL = """
 SELECT m.thread_id, count(*)::BIGINT AS messages,
   bool_or(coalesce(list_contains(m.label_ids, 'INBOX') AND list_contains(m.label_ids, 'UNREAD'), false))
@@ -54,3 +56,34 @@ SELECT message_id, thread_id,
        internal_date
 FROM mailbox, (SELECT coalesce(list(label_id), []) AS ids FROM purged) p
 """
+
+_STORED = """
+stored AS (
+  SELECT thread_id, manual_category, ai_category, CASE WHEN manual_category ~ '.*\\S.*' THEN manual_category
+                                                       WHEN ai_category ~ '.*\\S.*' THEN ai_category END AS category
+  FROM emails)
+"""
+
+RELABEL_MAILBOX_SQL = "WITH " + _STORED + """,
+names AS (SELECT manual_category AS name FROM stored WHERE manual_category ~ '.*\\S.*'
+          UNION SELECT ai_category FROM stored WHERE ai_category ~ '.*\\S.*'),
+carried AS (SELECT DISTINCT m.message_id, c.name, c.type
+            FROM (SELECT message_id, unnest(label_ids) AS label_id FROM mailbox) m JOIN label_catalog c USING (label_id))
+SELECT m.message_id, s.category AS label_name, 'add' AS change FROM mailbox m JOIN stored s USING (thread_id)
+WHERE s.category IS NOT NULL AND NOT EXISTS (SELECT 1 FROM carried c WHERE c.message_id = m.message_id AND c.name = s.category)
+UNION ALL
+SELECT m.message_id, c.name, 'remove' FROM mailbox m JOIN stored s USING (thread_id) JOIN carried c USING (message_id)
+WHERE s.category IS NOT NULL AND c.type = 'user' AND c.name <> s.category AND c.name IN (SELECT name FROM names)
+"""
+
+ADOPT_CORRECTIONS_SQL = "WITH " + _STORED + """,
+filed AS (
+  SELECT m.thread_id, min(c.name) AS name
+  FROM (SELECT thread_id, unnest(label_ids) AS label_id FROM mailbox) m JOIN label_catalog c USING (label_id)
+  WHERE c.type = 'user' AND c.name IN (SELECT ai_category FROM emails WHERE ai_category ~ '.*\\S.*' UNION SELECT unnest([{offered}]))
+  GROUP BY m.thread_id HAVING count(DISTINCT c.name) = 1),
+new AS (SELECT thread_id, f.name FROM filed f JOIN stored s USING (thread_id) WHERE s.category IS DISTINCT FROM f.name)
+SELECT e.* REPLACE (coalesce(n.name, e.manual_category) AS manual_category,
+                    CASE WHEN n.name IS NULL THEN e.updated_at ELSE TIMESTAMPTZ '2027-01-01 00:00:00+00' END AS updated_at)
+FROM emails e LEFT JOIN new n USING (thread_id)
+""".replace("{offered}", OFFERED)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.operators import mining, rules, selection
+from mailsift.operators import labeling, mining, rules, selection
 from mailsift.plans.workspace import Workspace
 from mailsift.sources.tables import emails_table, read_table
 
@@ -43,6 +43,29 @@ def classify_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_table(spark, tables_dir, "filter_rules"))
 
 
+def rule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each rule of the hand-kept list would do to the stored mail."""
+    return rules.rule_coverage(emails_table(spark, tables_dir), read_table(spark, tables_dir, "filter_rules"))
+
+
+def compare_labelers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the labelling model, the classifier and the rule list agree with the categories people assigned.
+
+    One row per source and assigned category.  Rules search only the mail that a person filed.
+    """
+    filed = emails_table(spark, tables_dir).where(F.col("manual_category").isNotNull())
+    judged = {
+        "labeler": labeling.accepted_predictions(read_table(spark, tables_dir, "label_replies")),
+        "classifier": guard_categories(spark, tables_dir),
+        "rules": rules.classify_by_rules(filed, read_table(spark, tables_dir, "filter_rules")),
+    }
+    parts = [filed.select("thread_id", "manual_category").join(given.select("thread_id", "category"), "thread_id", "left")
+             .groupBy("manual_category").agg(F.count("*").alias("mails"), F.count("category").alias("judged"),
+                                             F.count_if(F.col("category") == F.col("manual_category")).alias("agreed"))
+             .select(F.lit(source).alias("source"), "*") for source, given in judged.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def _labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.training_set(emails_table(spark, tables_dir))
 

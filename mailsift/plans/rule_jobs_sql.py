@@ -1,5 +1,7 @@
 """DuckDB SQL stating the expected rows of the rule and rule-mining jobs (tables registered as views by name)."""
 
+from mailsift.plans.label_jobs_sql import ACCEPTED_JUDGEMENTS
+
 _TOP_SCORE = """
 top AS (
   SELECT c.thread_id, t.category, t.probability FROM class_scores c LEFT JOIN (
@@ -102,3 +104,25 @@ m AS (
   QUALIFY row_number() OVER (PARTITION BY e.thread_id ORDER BY r.priority) = 1)
 SELECT e.thread_id, m.category, m.priority FROM emails e LEFT JOIN m USING (thread_id)
 """
+
+RULE_COVERAGE_SQL = """
+WITH hits AS (
+  SELECT e.thread_id, r.priority, r.category, coalesce(e.manual_category, e.ai_category) AS known,
+         row_number() OVER (PARTITION BY e.thread_id ORDER BY r.priority) = 1 AS first
+  FROM emails e JOIN filter_rules r ON (r.field = 'sender' AND contains(lower(e.sender), r.pattern))
+                                    OR (r.field = 'body' AND contains(lower(e.full_text), r.pattern)))
+SELECT r.priority, count(h.thread_id)::BIGINT AS matched, count(*) FILTER (h.first)::BIGINT AS decided,
+       count(h.known) FILTER (h.first)::BIGINT AS labelled, count(*) FILTER (h.first AND h.known = r.category)::BIGINT AS agreed
+FROM filter_rules r LEFT JOIN hits h USING (priority) GROUP BY r.priority
+"""
+
+COMPARE_LABELERS_SQL = "WITH " + ACCEPTED_JUDGEMENTS + """,
+given AS (SELECT 'labeler' AS source, thread_id, category FROM accepted
+          UNION ALL SELECT 'classifier', thread_id, category FROM (""" + GUARD_CATEGORIES_SQL + """)
+          UNION ALL SELECT 'rules', thread_id, category FROM (""" + CLASSIFY_BY_RULES_SQL + """))
+SELECT s.source, e.manual_category, count(*)::BIGINT AS mails, count(g.category)::BIGINT AS judged,
+       count(*) FILTER (g.category = e.manual_category)::BIGINT AS agreed
+FROM emails e CROSS JOIN (SELECT unnest(['labeler', 'classifier', 'rules']) AS source) s
+LEFT JOIN given g ON g.source = s.source AND g.thread_id = e.thread_id
+WHERE e.manual_category IS NOT NULL GROUP BY s.source, e.manual_category
+"""

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from mailsift.session import ship_package
+from mailsift.sources.files import filesystem
 
 PARSED_TYPE = T.StructType([
     T.StructField("message_id", T.StringType()),
@@ -153,11 +154,6 @@ def parse_records(raw: pd.Series) -> pd.DataFrame:
 SPLIT_BYTES = 128 * 1024 * 1024
 
 
-def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    """The filesystem of a path or URL, and the path on it."""
-    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path.removeprefix("file:"))
-
-
 def messages_between(file: BinaryIO, start: int, end: int) -> Iterator[tuple[int, bytes]]:
     """Offset and bytes of every message of an mbox file whose ``From `` line starts from ``start`` to before ``end``.
 
@@ -193,7 +189,7 @@ class _MboxReader(DataSourceReader):
         self.path, self.split_bytes = path, split_bytes
 
     def partitions(self) -> list[_Range]:
-        store, path = _filesystem(self.path)
+        store, path = filesystem(self.path)
         found = store.get_file_info(path)
         if found.type == fs.FileType.Directory:
             files = store.get_file_info(fs.FileSelector(path, recursive=True))
@@ -207,7 +203,7 @@ class _MboxReader(DataSourceReader):
 
     def read(self, part: _Range) -> Iterator[tuple[str, int, bytes]]:
         if part.path:
-            store, _ = _filesystem(self.path)
+            store, _ = filesystem(self.path)
             with io.BufferedReader(store.open_input_file(part.path), 1 << 20) as file:
                 for at, raw in messages_between(file, part.start, part.end):
                     yield part.path, at, raw

@@ -20,6 +20,8 @@ CASES = [
     (table_jobs.enrichment_report, table_jobs_sql.ENRICHMENT_REPORT_SQL),
     (rule_jobs.apply_hard_rules, rule_jobs_sql.APPLY_HARD_RULES_SQL),
     (rule_jobs.guard_categories, rule_jobs_sql.GUARD_CATEGORIES_SQL),
+    (rule_jobs.rule_coverage, rule_jobs_sql.RULE_COVERAGE_SQL),
+    (rule_jobs.compare_labelers, rule_jobs_sql.COMPARE_LABELERS_SQL),
     (rule_jobs.classify_by_rules, rule_jobs_sql.CLASSIFY_BY_RULES_SQL),
     (rule_jobs.sender_counts, rule_jobs_sql.SENDER_COUNTS_SQL),
     (rule_jobs.sender_purity, rule_jobs_sql.SENDER_PURITY_SQL),
