@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import base64
 import re
-import struct
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -53,15 +51,17 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 class _Merges(dict):
-    """The token that a pair of tokens merges into, or None; remembered while there is room."""
+    """The token that a pair of tokens merges into, or -1; remembered while there is room.
+
+    The key of a pair is ``left << 32 | right``, which is negative as soon as one of the two is no token.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks, self.pieces = ranks, {i: token for token, i in ranks.items()}
 
-    def __missing__(self, pair: tuple[int, int]) -> int | None:
-        left, right = pair
-        made = self.ranks.get(self.pieces[left] + self.pieces[right]) if left >= 0 and right >= 0 else None
+    def __missing__(self, pair: int) -> int:
+        made = self.ranks.get(self.pieces[pair >> 32] + self.pieces[pair & 0xFFFFFFFF], -1) if pair >= 0 else -1
         if len(self) < _CACHED_PAIRS:
             self[pair] = made
         return made
@@ -85,65 +85,66 @@ class MergeReplay:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.merges = ranks, _Merges(ranks)
         self.bytes = [ranks[bytes([b])] for b in range(256)]
+        self.tokens = [self.merges.pieces.get(i, b"") for i in range(max(ranks.values()) + 1)]
         self.known = _Known()
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """The ids of every word.
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of every word as little-endian 32-bit numbers.
 
         The words lie end to end in one list of symbols.  An index names the places of every pair that can merge, by
         the rank of the merge.  The lowest rank is replayed at all its places, from the left, and only the pairs on
         either side of a merged one enter the index anew.  Time grows with the number of merges, so one word of a
         million letters is no worse than many short ones.
         """
+        if not words:
+            return []
         merge, symbols = self.merges.__getitem__, []
         for word in words:
             symbols.extend(map(self.bytes.__getitem__, word))
             symbols.append(_END)
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        places: dict[int, list[int]] = defaultdict(list)
-        for at, made in enumerate(map(merge, zip(symbols, symbols[1:]))):
-            if made is not None:
-                places[made].append(at)
-        ranks = list(places)
-        heapify(ranks)
+        row = np.array(symbols, np.int64)
+        first = np.fromiter(map(merge, (row[:-1] << 32 | row[1:]).tolist()), np.int64, len(row) - 1)
+        order = np.argsort(first, kind="stable")
+        order = order[np.searchsorted(first[order], 0):]
+        cuts = np.flatnonzero(np.diff(first[order], prepend=-1))
+        ranks = first[order[cuts]].tolist()     # ascending, so already a heap
+        places = {rank: part.tolist() for rank, part in zip(ranks, np.split(order, cuts[1:]))}
         while ranks:
             rank = heappop(ranks)
             for left in sorted(places.pop(rank)):
                 right = after[left]
-                if merge((symbols[left], symbols[right])) != rank:
+                if merge(symbols[left] << 32 | symbols[right]) != rank:
                     continue    # a merge next to it took one of the two
                 symbols[left], symbols[right] = rank, _GONE
                 previous, following = before[left], after[right]
                 after[left], before[following] = following, left
-                made = merge((symbols[previous], rank))
-                if made is not None:
-                    if made not in places:
-                        heappush(ranks, made)
-                    places[made].append(previous)
-                made = merge((rank, symbols[following]))
-                if made is not None:
-                    if made not in places:
-                        heappush(ranks, made)
-                    places[made].append(left)
-        encoded: list[list[int]] = [[]]
-        for symbol in symbols:
-            if symbol >= 0:
-                encoded[-1].append(symbol)
-            elif symbol == _END:
-                encoded.append([])
-        return encoded[:-1]
+                for at, made in ((previous, merge(symbols[previous] << 32 | rank)), (left, merge(rank << 32 | symbols[following]))):
+                    if made >= 0:
+                        if made in places:
+                            places[made].append(at)
+                        else:
+                            places[made] = [at]
+                            heappush(ranks, made)
+        row = np.array(symbols, np.int64)
+        row = row[row != _GONE]
+        ends = np.flatnonzero(row == _END)
+        data, ends = row.astype("<u4").tobytes(), (4 * ends).tolist()
+        return [data[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
 
     def _learn(self, words: set[str]) -> None:
         """Find the ids of words; one that is a token as a whole keeps that token."""
-        self.known.rest, rest = {}, []
-        for word in words.difference(self.known):
+        known, self.known.rest, rest = self.known, {}, []
+        for word in words:
+            if word in known:
+                continue
             data = word.encode("utf-8", "replace")
             if data in self.ranks:
-                self.known.keep(word, self.ranks[data].to_bytes(4, "little"))
+                known.keep(word, self.ranks[data].to_bytes(4, "little"))
             else:
                 rest.append((word, data))
         for (word, _), ids in zip(rest, self.encode_words([data for _, data in rest]), strict=True):
-            self.known.keep(word, struct.pack(f"<{len(ids)}I", *ids))
+            known.keep(word, ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text as little-endian 32-bit numbers; None has none."""
@@ -157,7 +158,7 @@ class MergeReplay:
 
     def decode(self, ids: bytes | None) -> bytes:
         """The bytes that the tokens stand for."""
-        return b"".join(map(self.merges.pieces.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
 @lru_cache(maxsize=1)
