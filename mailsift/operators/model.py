@@ -10,28 +10,16 @@ single ``transform`` with no shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    IndexToString,
-    Normalizer,
-    SQLTransformer,
-)
+from pyspark.ml.feature import IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailsift.operators.features import (
-    idf_weights,
-    term_counts,
-    terms_sql,
-    tokens_sql,
-    vocabulary,
-    with_terms,
-)
+from mailsift.operators.features import ngrams, vocabulary, weighting_stages
 
 MIN_TRAINING_ROWS = 5
 VOCABULARY_SIZE = 5000
@@ -104,8 +92,8 @@ def train_classifier(labeled: DataFrame, vocabulary_size: int = VOCABULARY_SIZE,
                      stop_words: list[str] | None = None) -> PipelineModel:
     """Fit the classifier on ``labeled`` (thread_id, full_text, category); no holdout.
 
-    Raises ``TooFewRows`` below five training rows.  The vocabulary, the IDF
-    weights and the class list are small by construction (bounded by the
+    Raises ``TooFewRows`` below five training rows.  The vocabulary
+    and the class list are small by construction (bounded by the
     vocabulary size and the category count) and are read to the driver to
     build the pipeline stages; the rows themselves stay distributed.
     """
@@ -116,24 +104,10 @@ def train_classifier(labeled: DataFrame, vocabulary_size: int = VOCABULARY_SIZE,
             raise TooFewRows(f"need at least {MIN_TRAINING_ROWS} labelled emails to train, "
                              f"found {n_docs}")
         labels = _labels(docs)
-        counts = term_counts(with_terms(docs.select("thread_id", "full_text"), stop_words)).persist()
-        vocab = vocabulary(counts, vocabulary_size).persist()
-        terms = [r["term"] for r in vocab.orderBy("rank").collect()]
-        idf = {r["term"]: r["idf"] for r in idf_weights(counts, vocab, n_docs).collect()}
-        vocab.unpersist()
-        counts.unpersist()
+        terms = vocabulary(ngrams(docs, stop_words), vocabulary_size).orderBy("rank").collect()
         if not terms:
             raise TooFewRows("the labelled emails hold no terms")
-        scaling = Vectors.dense([idf[t] for t in terms])
-
-        featurize = [
-            SQLTransformer(statement=(
-                f"SELECT *, {terms_sql('__tokens')} AS __terms FROM "
-                f"(SELECT *, {tokens_sql('full_text', stop_words)} AS __tokens FROM __THIS__)")),
-            CountVectorizerModel.from_vocabulary(terms, inputCol="__terms", outputCol="__tf"),
-            ElementwiseProduct(scalingVec=scaling, inputCol="__tf", outputCol="__tfidf"),
-            Normalizer(p=2.0, inputCol="__tfidf", outputCol="features"),
-        ]
+        featurize = weighting_stages(terms, n_docs, stop_words)
         weights = class_weights(docs)
         index = F.array_position(F.array(*[F.lit(c) for c in labels]), F.col("category")) - 1
         # The forest's per-level passes run one task per partition: spread the
@@ -192,6 +166,35 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def cross_predictions(labeled: DataFrame, folds: int = 3, seed: int = SEED, **training) -> DataFrame | None:
+    """Each labelled row predicted by a model that never saw it: (thread_id, actual, category, confidence).
+
+    Rows are dealt to folds by a seeded hash of their id, so a recomputed task deals them alike.  Every fold gets its
+    own model with its own vocabulary and weights, trained on the other folds; ``training`` goes to ``train_classifier``.
+    None if a model would have too little to learn from.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed), "thread_id"), F.lit(folds))
+    parts = []
+    for k in range(folds):
+        try:
+            fitted = train_classifier(labeled.where(fold != k), seed=seed, **training)
+        except TooFewRows:
+            return None
+        parts.append(score(fitted, labeled.where(fold == k).select("thread_id", "full_text", F.col("category").alias("actual"))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def category_accuracy(predictions: DataFrame) -> DataFrame:
+    """Per category: rows that have it, rows predicted as it, rows that are both, precision (NULL if never predicted) and recall."""
+    hit = (F.col("actual") == F.col("category")).cast("bigint")
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    sides = predictions.select(F.explode(F.array(
+        F.struct(F.col("actual").alias("category"), one.alias("a"), none.alias("p"), hit.alias("c")),
+        F.struct("category", none.alias("a"), one.alias("p"), none.alias("c")))).alias("s")).select("s.*")
+    counts = sides.groupBy("category").agg(F.sum("a").alias("actual_count"), F.sum("p").alias("predicted_count"), F.sum("c").alias("correct"))
+    return counts.select("*", F.try_divide("correct", "predicted_count").alias("precision"), F.try_divide("correct", "actual_count").alias("recall"))
+
+
 def feature_importances(model: PipelineModel, spark: SparkSession) -> DataFrame:
     """(term, importance) for every vocabulary term; importances sum to 1."""
     terms = model_vocabulary(model)

@@ -19,6 +19,10 @@ def _labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.training_set(emails_table(spark, tables_dir))
 
 
+def _labeled_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.spread(_labeled(spark, tables_dir).select("thread_id", "full_text"))
+
+
 def tokenize(spark: SparkSession, tables_dir: str, stop_words: list[str] | None = None) -> DataFrame:
     """Word tokens of every stored email, stop words removed (the built-in list by default)."""
     return features.tokenize(emails_table(spark, tables_dir), stop_words)
@@ -26,25 +30,18 @@ def tokenize(spark: SparkSession, tables_dir: str, stop_words: list[str] | None
 
 def ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-email counts of 1- to 3-word terms."""
-    return features.ngrams(emails_table(spark, tables_dir))
-
-
-def _training_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.term_counts(features.with_terms(_labeled(spark, tables_dir).select(
-        "thread_id", "full_text")))
+    return features.ngrams(features.spread(emails_table(spark, tables_dir).select("thread_id", "full_text")))
 
 
 def vocabulary(spark: SparkSession, tables_dir: str, size: int = model.VOCABULARY_SIZE) -> DataFrame:
     """The classifier vocabulary: most frequent terms of the labelled mail."""
-    return features.vocabulary(_training_counts(spark, tables_dir), size)
+    return features.vocabulary(features.ngrams(_labeled_texts(spark, tables_dir)), size).select("term", "frequency", "rank")
 
 
 def tfidf(spark: SparkSession, tables_dir: str, size: int = model.VOCABULARY_SIZE) -> DataFrame:
     """Normalised TF-IDF weights of every labelled email over the vocabulary."""
-    counts = Workspace(spark, "tfidf").publish("term_counts", _training_counts(spark, tables_dir))
-    n_docs = _labeled(spark, tables_dir).count()
-    vocab = features.vocabulary(counts, size)
-    return features.tfidf(counts, vocab, n_docs)
+    labeled = _labeled_texts(spark, tables_dir)
+    return features.tfidf(labeled, features.vocabulary(features.ngrams(labeled), size), labeled.count())
 
 
 def encode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,6 +76,19 @@ def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
             .join(known, "category", "left_semi").select("category", "label_index", "n"))
 
 
+def validate_classifier(spark: SparkSession, tables_dir: str, folds: int = 3) -> DataFrame:
+    """How well the classifier labels mail it was not trained on, per category; the saved model stays as it is.
+
+    The predictions are kept in the run folder, for a look at the mail that was misjudged.  No rows if there is too
+    little labelled mail.
+    """
+    predictions = model.cross_predictions(_labeled(spark, tables_dir), folds)
+    if predictions is None:
+        return spark.createDataFrame([], ("category STRING, actual_count BIGINT, predicted_count BIGINT, correct BIGINT, "
+                                          "precision DOUBLE, recall DOUBLE"))
+    return model.category_accuracy(Workspace(spark, "validate_classifier").publish("predictions", predictions))
+
+
 SCORES_SCHEMA = "thread_id STRING, category STRING, confidence DOUBLE"
 
 

@@ -32,8 +32,7 @@ def test_refuses_fewer_than_five_rows(spark):
 
 def test_tfidf_rows_are_unit_length(spark):
     lab = _labeled(spark)
-    counts = features.term_counts(features.with_terms(lab.select("thread_id", "full_text")))
-    weights = features.tfidf(counts, features.vocabulary(counts, 50), lab.count())
+    weights = features.tfidf(lab, features.vocabulary(features.ngrams(lab), 50), lab.count())
     norms = weights.groupBy("thread_id").agg(F.sum(F.col("weight") ** 2).alias("n")).collect()
     assert norms and all(abs(r["n"] - 1.0) < 1e-9 for r in norms)
 
@@ -70,3 +69,48 @@ def test_top_categories_ties(spark):
     got = [(r["thread_id"], r["rank"], r["category"]) for r in
            model.top_categories(scores, 2).orderBy("thread_id", "rank").collect()]
     assert got == [("t", 1, "A"), ("t", 2, "B"), ("u", 1, "A")]
+
+
+def test_terms_are_counted_inside_the_row(spark):
+    # Made-up texts: a repeated word, no text, an empty one, and one of stop words only.
+    rows = spark.createDataFrame([("a", "tea Tea cake tea tea"), ("b", None), ("c", ""), ("d", "the and of")], "thread_id STRING, full_text STRING")
+    counts = features.ngrams(rows)
+    assert {(r["thread_id"], r["term"]): r["tf"] for r in counts.collect()} == {
+        ("a", "tea"): 4, ("a", "cake"): 1, ("a", "tea tea"): 2, ("a", "tea cake"): 1, ("a", "cake tea"): 1,
+        ("a", "tea tea cake"): 1, ("a", "tea cake tea"): 1, ("a", "cake tea tea"): 1}
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_folds_are_predicted_by_models_that_never_saw_them(spark, monkeypatch):
+    lab = _labeled(spark, 6)
+    seen = []
+    train = model.train_classifier
+
+    def recording(rows, **options):
+        fitted = train(rows, **options)
+        seen.append(({r["thread_id"] for r in rows.collect()}, set(model.model_vocabulary(fitted))))
+        return fitted
+
+    # One word per mail that no other mail holds.
+    lab = lab.withColumn("full_text", F.concat_ws(" ", "full_text", F.concat(F.lit("only"), F.translate("thread_id", "-/ &", "____"))))
+    monkeypatch.setattr(model, "train_classifier", recording)
+    got = model.cross_predictions(lab, 3, num_trees=10, max_depth=5).collect()
+    everyone = {r["thread_id"] for r in lab.collect()}
+    assert sorted(r["thread_id"] for r in got) == sorted(everyone)
+    held_out = [everyone - trained for trained, _ in seen]
+    assert sum(map(len, held_out)) == len(everyone) and set().union(*held_out) == everyone
+    for out, (_, vocabulary) in zip(held_out, seen, strict=True):
+        own = {"only" + t.translate(str.maketrans("-/ &", "____")).lower() for t in out}
+        assert own and not own & vocabulary
+    assert sum(r["actual"] == r["category"] for r in got) / len(got) > 0.8
+
+
+def test_too_little_mail_is_not_validated(spark):
+    assert model.cross_predictions(_labeled(spark).limit(6), 3, num_trees=2) is None
+
+
+def test_accuracy_per_category(spark):
+    rows = spark.createDataFrame([("1", "A", "A"), ("2", "A", "B"), ("3", "B", "B"), ("4", "", "A"), ("5", "A", "A")],
+                                 "thread_id STRING, actual STRING, category STRING")
+    got = {r["category"]: tuple(r)[1:] for r in model.category_accuracy(rows).collect()}
+    assert got == {"A": (3, 3, 2, 2 / 3, 2 / 3), "B": (1, 2, 1, 0.5, 1.0), "": (1, 0, 0, None, 0.0)}
