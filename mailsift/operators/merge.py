@@ -9,7 +9,7 @@ shuffled full outer join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import is_hex_id
@@ -124,12 +124,15 @@ def enrich_candidates(emails: DataFrame, min_bytes: int = 100) -> Column:
 
 
 def enrich_emails(emails: DataFrame, threads: DataFrame, now: Column,
-                  min_bytes: int = 100, broadcast: bool | None = None) -> DataFrame:
+                  min_bytes: int = 100, broadcast: bool | None = None,
+                  observation: Observation | None = None) -> DataFrame:
     """Refill short stored texts from the refetched first message of their thread.
 
     The stored subject and sender head the new text; rows without a usable
     thread stay as they are.  Only threads that match a candidate are joined,
-    and that matched set is broadcast when it measures small enough.
+    and that matched set is broadcast when it measures small enough.  An
+    ``observation`` receives, once the result is written, the short texts that
+    could be refetched (candidates), the others (skipped), and those enriched.
     """
     stored = emails.select(*EMAIL_COLUMNS)
     m = F.col("messages")[0]
@@ -143,7 +146,12 @@ def enrich_emails(emails: DataFrame, threads: DataFrame, now: Column,
     if broadcast is None:
         broadcast = fits_broadcast(needed)
     joined = stored.join(F.broadcast(needed) if broadcast else needed, "thread_id", "left")
-    hit = F.coalesce(F.col("__hit"), F.lit(False)) & enrich_candidates(joined, min_bytes)
+    candidate = enrich_candidates(joined, min_bytes)
+    hit = F.coalesce(F.col("__hit"), F.lit(False)) & candidate
+    if observation is not None:
+        short = F.col("full_text").isNull() | (F.octet_length("full_text") < min_bytes)
+        joined = joined.observe(observation, F.count_if(candidate).alias("candidates"), F.count_if(short & ~candidate).alias("skipped"),
+                                F.count_if(hit).alias("enriched"))
     text = F.concat(F.lit("Subject: "), F.coalesce("subject", F.lit(NO_SUBJECT)),
                     F.lit("\nSender: "), F.coalesce("sender", F.lit(UNKNOWN_SENDER)),
                     F.lit("\n\n"), F.col("__body"))
