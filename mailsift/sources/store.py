@@ -34,13 +34,11 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _numbers(self) -> list[int]:
+        return sorted(int(m.group(1)) for name in _list_dirs(self.spark, self.root) if (m := _VERSION_DIR.match(name)))
+
     def versions(self) -> list[int]:
-        found = []
-        for name in _list_dirs(self.spark, self.root):
-            m = _VERSION_DIR.match(name)
-            if m and _is_complete(self.spark, f"{self.root}/{name}"):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        return [v for v in self._numbers() if self.has_version(v)]
 
     def latest_version(self) -> int | None:
         v = self.versions()
@@ -59,20 +57,16 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(self.path(version))
 
-    def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
+    def write(self, df: DataFrame, version: int | None = None, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as ``version`` (next free one by default) and return it read back.
 
         Reading the written files back cuts the lineage, so later stages of a
-        job start from the snapshot instead of recomputing it.
+        job start from the snapshot instead of recomputing it.  The next free
+        version also comes after half-written ones, which stay as they are.
         """
         if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
+            version = max(self._numbers(), default=-1) + 1
         path = self.path(version)
         if not self.has_version(version):
-            df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def append_log(self, df: DataFrame) -> None:
-        """Add rows to an append-only log table (actions, reports, rejects)."""
-        df.write.mode("append").parquet(self.root)
+            df.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
