@@ -87,3 +87,20 @@ SELECT e.* REPLACE (coalesce(n.name, e.manual_category) AS manual_category,
                     CASE WHEN n.name IS NULL THEN e.updated_at ELSE TIMESTAMPTZ '2027-01-01 00:00:00+00' END AS updated_at)
 FROM emails e LEFT JOIN new n USING (thread_id)
 """.replace("{offered}", OFFERED)
+
+MIRROR_MAILBOX_SQL = """
+WITH documents AS (SELECT delivery_id, document::JSON AS d FROM thread_deliveries WHERE json_valid(document)),
+latest AS (
+  SELECT d->>'$.id' AS thread_id, arg_max(d->'$.messages', delivery_id) AS messages FROM documents
+  WHERE json_type(d, '$.id') = 'VARCHAR' AND json_type(d, '$.messages') = 'ARRAY' AND json_array_length(d, '$.messages') > 0
+  GROUP BY 1),
+places AS (SELECT thread_id, messages, unnest(range(json_array_length(messages)::BIGINT)) AS place FROM latest),
+delivered AS (SELECT thread_id, place, messages->('$[' || place || ']') AS m FROM places)
+SELECT m->>'$.id' AS message_id, thread_id, coalesce((m->'$.labelIds')::VARCHAR[], []) AS label_ids,
+       make_timestamptz(1000 * CASE WHEN regexp_full_match(m->>'$.internalDate', '-?[0-9]+') THEN (m->>'$.internalDate')::BIGINT END)
+         AS internal_date
+FROM delivered WHERE m->>'$.id' IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY thread_id, m->>'$.id' ORDER BY place DESC) = 1
+UNION ALL
+SELECT message_id, thread_id, label_ids, internal_date FROM mailbox WHERE thread_id NOT IN (SELECT thread_id FROM latest)
+"""
