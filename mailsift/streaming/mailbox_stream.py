@@ -9,15 +9,12 @@ from pyspark.sql import types as T
 from mailsift.plans.workspace import Workspace
 from mailsift.sources.tables import MAILBOX_COLUMNS
 from mailsift.sources.threads import parse_documents
-from mailsift.streaming.bucketed import BUCKET, BucketedTable, bucket_of
+from mailsift.streaming.changes import ChangeLog
 from mailsift.streaming.merge_stream import run_available
 
-# Delivery that a mailbox row comes from; NULL for rows that were there before the stream.
+# Delivery that a document came with; one without a number counts as the first.
 ORDER = "__order"
 
-# The place of a document delivered without a number.
-BEFORE_ALL = -(2 ** 63)
-
 # What the mailbox keeps of a document; the texts are not read.
 LABEL_STATE = T.StructType([
     T.StructField("historyId", T.StringType()),
@@ -40,55 +37,47 @@ def _sent_at(text: Column) -> Column:
 
 
 def message_rows(latest: DataFrame) -> DataFrame:
-    """Mailbox rows of documents ``(thread_id, __order, messages)``, one per message id; of repeated ids the last counts.
-
-    A document without any message id gives one row without ``message_id``, which keeps its place in the order.
-    """
+    """Mailbox rows of documents ``(thread_id, messages)``, one per message id; of repeated ids the last counts."""
     named = F.filter("messages", lambda m: m["id"].isNotNull())
-    rows = latest.select("thread_id", ORDER, F.posexplode_outer(named).alias("place", "message"))
-    last = rows.groupBy("thread_id", F.col("message.id").alias("message_id"), ORDER).agg(F.max_by("message", "place").alias("message"))
+    rows = latest.select("thread_id", F.posexplode(named).alias("place", "message"))
+    last = rows.groupBy("thread_id", F.col("message.id").alias("message_id")).agg(F.max_by("message", "place").alias("message"))
     return last.select("message_id", "thread_id", F.coalesce("message.labelIds", F.array().cast("array<string>")).alias("label_ids"),
-                       _sent_at(F.col("message.internalDate")).alias("internal_date"), ORDER)
+                       _sent_at(F.col("message.internalDate")).alias("internal_date"))
+
+
+def _last_documents(threads: DataFrame, order: str) -> DataFrame:
+    """The document of each thread that was delivered last."""
+    return threads.groupBy("thread_id").agg(F.max(F.struct(order, "messages")).alias("last")).select(
+        "thread_id", F.col("last")[order].alias(ORDER), "last.messages")
 
 
 class MailboxMirror:
     """``foreachBatch`` handler: a delivered document replaces all mailbox rows of its thread.
 
-    The rows keep the delivery they come from, so an older or repeated document changes nothing, whichever batch brings it.
-    A batch reads and rewrites only the buckets of its own threads.  The merged buckets are written before they are swapped
-    in; a batch that was cut short takes them as they are.
+    A batch keeps the last document of each of its threads with its place in the order of delivery, so an older or
+    repeated document changes nothing, whichever batch brings it.  The mailbox is merged with them once, by ``mailbox``.
     """
 
     def __init__(self, ws: Workspace, mailbox: DataFrame, buckets: int = 64):
         self.ws = ws
-        self.table = BucketedTable(ws.spark, ws.path("mirror"), buckets)
-        self.table.initialize(mailbox.select(*MAILBOX_COLUMNS, F.lit(None).cast("bigint").alias(ORDER)))
+        self.base = mailbox.select(*MAILBOX_COLUMNS)
+        self.table = ChangeLog(ws.spark, ws.path("mirror"), f"thread_id STRING, {ORDER} BIGINT, messages {LABEL_STATE['messages'].dataType.simpleString()}", buckets)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.committed(batch_id):
             return
-        staging = self.ws.table(f"staging/batch={batch_id}")
-        if not staging.has_version(0):
-            threads, rejects = parse_documents(batch, self.ws.table(f"parsed/batch={batch_id}"), schema=LABEL_STATE)
-            self.ws.table(f"quarantine/batch={batch_id}").write(rejects, 0)
-            latest = threads.groupBy(F.col("id").alias("thread_id")).agg(F.max(F.struct("delivery_id", "messages")).alias("last")).select(
-                "thread_id", F.coalesce("last.delivery_id", F.lit(BEFORE_ALL)).alias(ORDER), "last.messages")
-            touched = [r[0] for r in latest.select(bucket_of(F.col("thread_id"), self.table.buckets)).distinct().collect()]
-            if not touched:
-                self.table.mark(batch_id)
-                return
-            staging.write(self._merge(latest, self.table.read(touched).drop(BUCKET)), 0)
-        self.table.replace_buckets(staging.read(0), batch_id)
-
-    def _merge(self, latest: DataFrame, current: DataFrame) -> DataFrame:
-        seen = current.where(F.col(ORDER).isNotNull()).groupBy("thread_id").agg(F.max(ORDER).alias("seen"))
-        newer = latest.join(seen, "thread_id", "left").where(F.col("seen").isNull() | (F.col(ORDER) > F.col("seen")))
-        kept = current.join(newer.select("thread_id"), "thread_id", "left_anti")
-        return kept.unionByName(message_rows(newer)).withColumn(BUCKET, bucket_of(F.col("thread_id"), self.table.buckets))
+        threads, rejects = parse_documents(batch, self.ws.table(f"parsed/batch={batch_id}"), schema=LABEL_STATE)
+        self.ws.table(f"quarantine/batch={batch_id}").write(rejects, 0)
+        if threads.isEmpty():
+            self.table.mark(batch_id)
+            return
+        self.table.add(_last_documents(threads.withColumnRenamed("id", "thread_id"), "delivery_id"), batch_id)
 
     def mailbox(self) -> DataFrame:
         """The mailbox after the batches so far, one row per message."""
-        return self.table.read().where(F.col("message_id").isNotNull() | F.col(ORDER).isNull()).select(*MAILBOX_COLUMNS)
+        latest = _last_documents(self.table.read(), ORDER)
+        kept = self.base.join(latest.select("thread_id"), "thread_id", "left_anti").select(*MAILBOX_COLUMNS)
+        return kept.unionByName(message_rows(latest))
 
 
 def mirror_mailbox(source: DataFrame, mailbox: DataFrame, ws: Workspace, buckets: int = 64) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from mailsift.plans.workspace import Workspace
 from mailsift.streaming.label_stream import start_sync
 from mailsift.streaming.mailbox_stream import MailboxMirror, mirror_mailbox
+from tests.test_streams import bytes_below
 
 
 def document(key, *messages):   # mail made up for the test
@@ -78,3 +79,15 @@ def test_runs_until_stopped_and_repeats_a_batch_that_was_cut_short(spark, mailbo
     assert query.isActive
     query.stop()
     check(mirror.mailbox())
+
+
+def test_batches_do_not_copy_the_mailbox(spark, tmp_path):
+    # Messages made up for the test; their ids do not compress.
+    spark.range(20_000).selectExpr("sha2(string(id), 512) as message_id", "string(id) as thread_id", "array('INBOX') as label_ids",
+                                   "timestamp_seconds(id) as internal_date").write.parquet(str(tmp_path / "mailbox"))
+    for i in range(6):
+        land(spark, tmp_path / "in", str(i), [(i, document("7", message(f"m{i}", ["SENT"], "1000")))])
+    ws = Workspace(spark, "test", str(tmp_path / "run"))
+    got = mirror_mailbox(source(spark, tmp_path / "in"), spark.read.parquet(str(tmp_path / "mailbox")), ws, 1)
+    assert got.count() == 20_000 and [r["message_id"] for r in got.where("thread_id = '7'").collect()] == ["m5"]
+    assert bytes_below(ws.root) < bytes_below(tmp_path / "mailbox")
