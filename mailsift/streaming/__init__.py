@@ -1,7 +1,6 @@
-"""Structured Streaming jobs: micro-batches merged into versioned snapshots with a checkpoint.
+"""Structured Streaming jobs: micro-batches that keep their changes beside a stored table, with a checkpoint.
 
-Every stream uses ``foreachBatch``.  Batch ``n`` publishes snapshot version
-``n + 1`` of the tables it changes; a batch whose version already exists is
-skipped, so a restart that replays the last batch neither loses nor repeats
-it.  No watermark is set: late mail is merged like any other.
+Every stream uses ``foreachBatch``.  A batch that is marked as done is skipped,
+so a restart that replays the last batch neither loses nor repeats it.  No
+watermark is set: late mail is merged like any other.
 """
