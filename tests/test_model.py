@@ -1,6 +1,7 @@
 """Classifier laws on small made-up mail: refusal, reload, probabilities, importances."""
 
 import tempfile
+import threading
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -114,3 +115,14 @@ def test_accuracy_per_category(spark):
                                  "thread_id STRING, actual STRING, category STRING")
     got = {r["category"]: tuple(r)[1:] for r in model.category_accuracy(rows).collect()}
     assert got == {"A": (3, 3, 2, 2 / 3, 2 / 3), "B": (1, 2, 1, 0.5, 1.0), "": (1, 0, 0, None, 0.0)}
+
+
+def test_folds_are_trained_at_the_same_time(spark, monkeypatch):
+    together = threading.Barrier(3)
+
+    def waiting(rows, **options):
+        together.wait(20)
+        raise model.TooFewRows
+
+    monkeypatch.setattr(model, "train_classifier", waiting)
+    assert model.cross_predictions(_labeled(spark), 3) is None
